@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import distributions, tables
+from tidemark.operators.stats import average_price as mean_price
+from tidemark.operators.stats import latest_by_key, symbol_summary
+from tidemark.sources.sinks import export_documents
 from tidemark.sources.tables import MARKET_TABLES, read_table
+from tidemark.sources.workspace import run_dir
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -79,3 +86,49 @@ def price_volume_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """A repeatable 1% Bernoulli sample of the scatter points."""
     return tables.sample_rows(tables.price_volume_points(_ticks(spark, base_dir)),
                               SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def _latest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = read_table(spark, base_dir, "stats_updates")
+    return latest_by_key(log, ["symbol", "timestamp"], "batch_id").select(
+        "symbol", "timestamp", "avg_price", "total_volume", "trade_count")
+
+
+def stored_table_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the tick table and the current statistics to one document collection
+    each (JSON Lines under a run folder) and report the documents written."""
+    out = run_dir(spark, "export")
+    written = [
+        ("tick_history", export_documents(
+            _ticks(spark, base_dir).select("symbol", "timestamp", "price", "volume"), f"{out}/tick_history")),
+        ("stats_updates", export_documents(_latest_stats(spark, base_dir), f"{out}/stats_updates")),
+    ]
+    return spark.createDataFrame(written, "table string, documents bigint")
+
+
+def exploration_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exploration report: scan the stored tick table and statistics log and
+    write the numbers behind each chart (price series, histogram with density
+    overlay, box plot, correlation heat map, average price bars, price-volume
+    scatter) plus the statistics summary, one Parquet table per chart under a
+    run folder. Returns one row per chart: chart, rows written, path.
+    """
+    out = run_dir(spark, "exploration")
+    ticks = _ticks(spark, base_dir)
+    outputs = {
+        "price_series": tables.price_series(ticks),
+        "price_histogram": distributions.price_histogram(ticks),
+        "price_density": distributions.price_density(ticks),
+        "price_box_stats": distributions.price_box_stats(ticks),
+        "correlation_matrix": distributions.correlation_matrix(ticks),
+        "average_price": mean_price(ticks),
+        "price_volume_sample": tables.sample_rows(tables.price_volume_points(ticks), SAMPLE_FRACTION, SAMPLE_SEED),
+        "stats_summary": symbol_summary(_latest_stats(spark, base_dir).withColumnRenamed("avg_price", "price")
+                                        .withColumnRenamed("total_volume", "volume")),
+    }
+    for name, df in outputs.items():
+        df.write.parquet(f"{out}/{name}")
+    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("chart"), "rows", F.lit(f"{out}/{name}").alias("path"))
+              for name in outputs]
+    return reduce(DataFrame.unionByName, counts)
