@@ -32,6 +32,8 @@ def duck_query(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in list(v))
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
