@@ -156,18 +156,22 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = ("timestamp", "pr
     Each pair uses the rows where both values are present. Fewer than two such
     rows, or zero variance, gives null. One aggregation computes every pair.
     """
-    spark = df.sparkSession
     aggs = []
     for a in columns:
         for b in columns:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             xa = F.when(both, F.col(a).cast("double"))
             xb = F.when(both, F.col(b).cast("double"))
-            r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-            aggs.append(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias(f"{a}\u0001{b}"))
+            if a == b:
+                # A column with itself: exactly 1 when it varies, null otherwise.
+                r = F.when(F.stddev_samp(xa) > 0, F.lit(1.0))
+            else:
+                r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
+            # Clamp rounding noise into [-1, 1]; least/greatest skip nulls, so guard them.
+            clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+            aggs.append(clamped.alias(f"{a}\u0001{b}"))
     wide = df.agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                F.col(f"`{a}\u0001{b}`").alias("correlation"))
                       for a in columns for b in columns])
-    del spark
     return wide.select(F.inline(pairs))
