@@ -5,9 +5,10 @@ holding a third of all rows would run on one core. These helpers cut each key
 into ordered buckets (a range of the order key, e.g. a block of message ids or
 an hour), run the window within (key, bucket), and stitch buckets together
 with a small per-(key, bucket) table: the last value of earlier buckets, or
-the number of rows before the bucket. The stitching table has one row per
-(key, bucket) and is joined back on the same partitioning as the window, so
-the large side is shuffled once.
+the number of rows before the bucket. Like a distributed prefix sum, this
+takes two passes: the stitching table comes from a partial aggregation (its
+shuffle carries one row per key and bucket) and is broadcast back when small,
+so the rows themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -46,8 +47,10 @@ def previous_value(df: DataFrame, keys: Sequence[str], bucket: str,
     part = kcols + [bucket]
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = base.withColumn("_in", F.last(F.col(value), ignorenulls=True).over(before))
+    # The per-bucket last value is a partial (map-side) aggregation of the
+    # input: a second, cheap pass whose shuffle is one row per (key, bucket).
     order_key = F.struct(*[F.col(c) for c in order])
-    last_per_bucket = (within.groupBy(*part)
+    last_per_bucket = (base.groupBy(*part)
                        .agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_key)).alias("_last")))
     earlier = Window.partitionBy(*kcols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_per_bucket.select(*part, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
@@ -66,7 +69,7 @@ def sequence_numbers(df: DataFrame, keys: Sequence[str], bucket: str,
     base, kcols = _non_null_keys(df, keys)
     part = kcols + [bucket]
     numbered = base.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-    sizes = numbered.groupBy(*part).agg(F.max("_rn").alias("_size"))
+    sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*kcols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     joined = numbered.join(offsets, part, "left")
