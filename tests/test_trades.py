@@ -138,3 +138,14 @@ def test_instrument_filters(spark):
     assert [r.timestamp for r in alerts.watchlist_ticks(ticks_df, inst).collect()] == [1]
     assert sorted(r.timestamp for r in alerts.price_floor_alerts(ticks_df, inst).collect()) == [1, 5]
     assert sorted(r.timestamp for r in alerts.volume_alerts(ticks_df, inst).collect()) == [1, 4]
+
+
+def test_global_thresholds_and_label_names(spark):
+    from tidemark.functions.text import label_name
+    df = spark.createDataFrame([("A", 1, 1.0, 10.0), ("B", 2, 5.0, 1.0), ("C", 3, None, None)],
+                               "symbol string, timestamp bigint, price double, volume double")
+    assert [r.symbol for r in alerts.price_below(df, 2.0).collect()] == ["A"]
+    assert [r.symbol for r in alerts.volume_above(df, 5.0).collect()] == ["A"]
+    idx = spark.createDataFrame([(0.0,), (2.0,), (3.0,), (None,)], "prediction double")
+    got = [r.n for r in idx.select(label_name("prediction", ["negative", "neutral", "positive"]).alias("n")).collect()]
+    assert got == ["negative", "positive", "unknown", "unknown"]

@@ -43,3 +43,10 @@ def clean_tokens_sql(text_col: str) -> str:
     pattern = TOKEN_PATTERN.replace("\\", "\\\\")
     return (f"filter(regexp_extract_all(coalesce({cleaned}, ''), '{pattern}', 0), "
             f"t -> NOT array_contains(array({stop}), t))")
+
+
+def label_name(index: Column | str, labels: list[str], unknown: str = "unknown") -> Column:
+    """Map a class index (0, 1, 2 ...) to its name; anything else maps to ``unknown``."""
+    names = F.array(*[F.lit(x) for x in labels])
+    idx = _c(index).cast("int")
+    return F.coalesce(F.when((idx >= 0) & (idx < len(labels)), F.get(names, idx)), F.lit(unknown))

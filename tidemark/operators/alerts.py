@@ -98,6 +98,16 @@ def volume_alerts(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
             .select("symbol", "timestamp", "price", "volume", "volume_limit"))
 
 
+def price_below(ticks: DataFrame, floor: float) -> DataFrame:
+    """Trades priced strictly below one global floor."""
+    return ticks.where(F.col("price") < F.lit(floor))
+
+
+def volume_above(ticks: DataFrame, limit: float) -> DataFrame:
+    """Trades with volume strictly above one global limit."""
+    return ticks.where(F.col("volume") > F.lit(limit))
+
+
 def filter_symbols(ticks: DataFrame, symbols: list[str]) -> DataFrame:
     """Keep a fixed watchlist given as a list of symbols."""
     return ticks.where(F.col("symbol").isin(symbols))
@@ -105,4 +115,4 @@ def filter_symbols(ticks: DataFrame, symbols: list[str]) -> DataFrame:
 
 __all__ = ["ALERT_COLUMNS", "price_changes", "price_move_alerts", "alert_messages",
            "alert_counts_by_symbol", "watchlist_ticks", "price_floor_alerts", "volume_alerts",
-           "filter_symbols"]
+           "filter_symbols", "price_below", "volume_above"]

@@ -72,3 +72,17 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     rest = [c for c in log.columns if c not in keys]
     last = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_r"))
     return last.select(*keys, *[F.col("_r").getField(c).alias(c) for c in rest])
+
+
+def console_sink(rows: int = 20, truncate: bool = False) -> Callable:
+    """Print each micro-batch (for watching a stream; use a table sink for results)."""
+    def configure(writer):
+        return writer.format("console").option("numRows", str(rows)).option("truncate", str(truncate).lower())
+    return configure
+
+
+def memory_sink(name: str) -> Callable:
+    """Keep the output in an in-memory table of the driver (small outputs and tests only)."""
+    def configure(writer):
+        return writer.format("memory").queryName(name)
+    return configure
