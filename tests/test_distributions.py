@@ -95,3 +95,12 @@ def test_identical_rows_are_drawn_independently(spark):
     df = spark.createDataFrame([("S", 1.0, 1.0)] * 4000, "symbol string, volume double, price double")
     k = tables.sample_rows(df, 0.25, 7).count()
     assert abs(k - 1000) <= 4 * math.sqrt(4000 * 0.25 * 0.75) + 1
+
+
+def test_large_copy_groups_are_chunked(spark):
+    df = spark.createDataFrame([("S", 1.0, 1.0)] * 3000 + [("T", 2.0, 2.0)] * 10,
+                               "symbol string, volume double, price double")
+    small_chunks = sorted(map(tuple, tables.sample_rows(df, 0.3, 5, copy_chunk=7).collect()))
+    one_chunk = sorted(map(tuple, tables.sample_rows(df, 0.3, 5).collect()))
+    assert small_chunks == one_chunk
+    assert abs(len(one_chunk) - 903) <= 4 * math.sqrt(3010 * 0.3 * 0.7) + 1

@@ -10,6 +10,7 @@ def messages(spark, values):
 
 
 def test_envelope_parsing(spark):
+    # Made-up trade messages for the test, junk and truncated ones included.
     df = messages(spark, [
         None, "{oops", '{"type":"ping"}', '{"data":[]}',
         '{"data":[{"c":[1,2],"p":3,"s":"A","t":1,"v":1}],"type":"x"}',

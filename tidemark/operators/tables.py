@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import sequence_numbers
-from tidemark.operators.stats import HOUR_MS
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
@@ -61,11 +60,16 @@ def keyed_view(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return one.select(*keys, *[F.col("_row").getField(c).alias(c) for c in rest])
 
 
-def price_series(ticks: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+# Time slice for numbering a symbol's ticks in parallel (one minute).
+SERIES_BUCKET_MS = 60_000
+
+
+def price_series(ticks: DataFrame, bucket_ms: int = SERIES_BUCKET_MS) -> DataFrame:
     """Each symbol's priced ticks numbered in time order (then price, then volume, nulls last).
 
-    Numbering runs per (symbol, hour) and adds the count of earlier hours, so a
-    hot symbol is spread over many tasks.
+    Numbering runs per (symbol, minute) and adds the count of the symbol's
+    earlier minutes, so a hot symbol is spread over many tasks; the offsets
+    table has one row per symbol and minute.
     """
     valid = (ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
              .withColumn("_hour", F.floor(F.col("timestamp") / bucket_ms)))
@@ -81,17 +85,34 @@ def price_volume_points(ticks: DataFrame) -> DataFrame:
             .select("symbol", "volume", "price"))
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+# Copies of one row handled by one task when re-expanding identical rows.
+COPY_CHUNK = 1 << 16
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Bernoulli sample: each row kept with probability ``fraction``, independently.
 
     The draw for a row is a hash of the seed, the row's values and the row's
     copy number among identical rows, so the sample does not depend on
     partitioning or order, and identical rows are drawn independently.
-    Identical rows are counted with one partial aggregation and re-expanded.
+    Identical rows are counted with one partial aggregation and re-expanded;
+    a row with more than ``copy_chunk`` copies is cut into chunks that are
+    spread over tasks, so a group of copies holding a large share of the table
+    is not expanded by one task.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    few = counted.where(F.col("_copies") <= copy_chunk).select(
+        *cols, F.lit(0).cast("bigint").alias("_chunk"), "_copies")
+    many = (counted.where(F.col("_copies") > copy_chunk)
+            .select(*cols, "_copies",
+                    F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                         F.floor((F.col("_copies") - 1) / copy_chunk).cast("bigint"))).alias("_chunk"))
+            .repartition(*[F.col(c) for c in cols], F.col("_chunk"))
+            .select(*cols, "_chunk", "_copies"))
+    first = F.col("_chunk") * copy_chunk + 1
+    last = F.least((F.col("_chunk") + 1) * copy_chunk, F.col("_copies"))
+    copies = few.unionByName(many).select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy"))
     # Map the 64-bit hash to [0, 1) using its low 53 bits.
     u = (h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double")) / F.lit(float(1 << 53))

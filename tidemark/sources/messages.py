@@ -15,8 +15,13 @@ from tidemark import schemas
 from tidemark.sources.tables import is_directory, table_path
 
 
-def read_landed_stream(spark: SparkSession, base_dir: str, name: str,
-                       schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch when streaming landed tables: bounds one batch (and so
+# the rows one symbol's stateful step sees at once).
+MAX_FILES_PER_TRIGGER = 64
+
+
+def read_landed_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream a landed Parquet table; files added to it later are picked up in order.
 
     A table stored as a folder is streamed as that folder; a table stored as a
