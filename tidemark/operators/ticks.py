@@ -79,15 +79,16 @@ def audit_trade_messages(messages: DataFrame, value_col: str = "value") -> DataF
     """
     spark = messages.sparkSession
     v = F.col(value_col)
-    doc = F.expr(f"try_parse_json({value_col})")
-    is_object = doc.isNotNull() & F.ltrim(v).startswith("{")
-    data = F.expr(f"try_variant_get(try_parse_json({value_col}), '$.data', 'array<variant>')")
-    classified = messages.select(
-        F.when(v.isNull(), "null")
-        .when(~is_object, "unparsable")
-        .when(F.coalesce(F.size(data), F.lit(0)) <= 0, "no_trades")
+    parsed = messages.select(v.alias("_v"), F.expr(f"try_parse_json({value_col})").alias("_doc"))
+    is_object = F.col("_doc").isNotNull() & F.ltrim(F.col("_v")).startswith("{")
+    with_data = parsed.select("_v", is_object.alias("_obj"),
+                              F.expr("try_variant_get(_doc, '$.data', 'array<variant>')").alias("_data"))
+    classified = with_data.select(
+        F.when(F.col("_v").isNull(), "null")
+        .when(~F.col("_obj"), "unparsable")
+        .when(F.coalesce(F.size("_data"), F.lit(0)) <= 0, "no_trades")
         .otherwise("trades").alias("outcome"),
-        data.alias("_data"),
+        "_data",
     )
     incomplete = F.expr(f"size(filter(_data, e -> {_incomplete_element_sql('e')}))")
     counted = (classified
