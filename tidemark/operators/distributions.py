@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HISTOGRAM_BINS = 30
+# Bandwidths beyond which a Gaussian kernel term underflows to 0.0 (38.6 suffices).
+KERNEL_REACH = 40.0
 DENSITY_POINTS = 200
 WHISKER = 1.5
 QUARTILES = [0.25, 0.5, 0.75]
@@ -69,14 +71,23 @@ def price_density(ticks: DataFrame, points: int = DENSITY_POINTS,
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / F.lit(float(points - 1))
     distinct = prices.groupBy("price").agg(F.count(F.lit(1)).alias("w"))
-    point = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    contributions = (distinct.select("price", "w", point)
+    # exp(-z^2 / 2) is exactly 0.0 in double arithmetic once |z| > 38.6, so
+    # each price only visits the grid points within KERNEL_REACH bandwidths:
+    # the sums are unchanged and the work drops from points x prices.
+    reach = F.lit(KERNEL_REACH) * h
+    first = F.greatest(F.lit(1), F.coalesce(
+        F.ceil(F.try_divide(F.col("price") - reach - lo, step)) + 1, F.lit(1)).cast("int"))
+    last = F.least(F.lit(points), F.coalesce(
+        F.floor(F.try_divide(F.col("price") + reach - lo, step)) + 1, F.lit(points)).cast("int"))
+    near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    contributions = (distinct.select("price", "w", F.explode(near).alias("point"))
                      .select("point", (F.col("w") * F.exp(
                          -F.pow((lo + (F.col("point") - 1) * step - F.col("price")) / h, 2) / 2)).alias("k")))
     sums = contributions.groupBy("point").agg(F.sum("k").alias("k"))
     grid = spark.range(1, points + 1).select(F.col("id").cast("int").alias("point"))
     density = F.col("k") / (n * h * F.lit(math.sqrt(2 * math.pi)))
-    return (grid.join(F.broadcast(sums.select(F.col("point").cast("int").alias("point"), "k")), "point")
+    return (grid.join(F.broadcast(sums.select(F.col("point").cast("int").alias("point"), "k")), "point", "left")
+            .withColumn("k", F.coalesce(F.col("k"), F.lit(0.0)))
             .where((n >= 2) & (sd > 0))
             .select("point", (lo + (F.col("point") - 1) * step).alias("price"),
                     density.alias("density"),
