@@ -38,8 +38,7 @@ def _news_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_trades(spark: SparkSession, messages: DataFrame, folder: str, available_now: bool = True):
     """Append the ticks of a message stream to ``folder``/ticks (exactly once)."""
     return runner.start(trade_streams.trade_ticks(messages), f"{folder}/checkpoints/ticks",
-                        runner.parquet_sink(f"{folder}/ticks"), available_now=available_now,
-                        query_name=None)
+                        runner.parquet_sink(f"{folder}/ticks"), available_now=available_now)
 
 
 def stored_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
