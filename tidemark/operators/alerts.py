@@ -34,7 +34,8 @@ def price_changes(trades: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
     symbol is one group. Arrival blocks of ``block`` message ids split a hot
     symbol across tasks; the last price of earlier blocks carries over.
     """
-    staged = trades.withColumn("_block", F.floor(F.col("msg_id") / block))
+    staged = (trades.select("msg_id", "position", "symbol", "timestamp", "price")
+              .withColumn("_block", F.floor(F.col("msg_id") / block)))
     with_prev = previous_value(staged, ["symbol"], "_block", ["msg_id", "position"], "price", "previous_price")
     return with_prev.select(
         "msg_id", "position", "symbol", "timestamp", "price", "previous_price",

@@ -5,10 +5,11 @@ holding a third of all rows would run on one core. These helpers cut each key
 into ordered buckets (a range of the order key, e.g. a block of message ids or
 an hour), run the window within (key, bucket), and stitch buckets together
 with a small per-(key, bucket) table: the last value of earlier buckets, or
-the number of rows before the bucket. Like a distributed prefix sum, this
-takes two passes: the stitching table comes from a partial aggregation (its
-shuffle carries one row per key and bucket) and is broadcast back when small,
-so the rows themselves are shuffled once.
+the number of rows before the bucket. The rows are shuffled once, by (key,
+bucket), for the window; the summary (one row per key and bucket) is joined
+back, broadcast when small. For ``previous_value`` the summary reads the same
+shuffle (AQE reuses the exchange), so expensive inputs such as parsed JSON
+are computed once; bucket sizes come from a partial aggregation instead.
 """
 
 from __future__ import annotations
@@ -45,12 +46,16 @@ def previous_value(df: DataFrame, keys: Sequence[str], bucket: str,
     """
     base, kcols = _non_null_keys(df, keys)
     part = kcols + [bucket]
+    # One shuffle of the rows by (key, bucket) feeds both the window and the
+    # per-bucket summary, so the input is read and parsed once.
+    staged = base.repartition(*[F.col(c) for c in part])
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = base.withColumn("_in", F.last(F.col(value), ignorenulls=True).over(before))
-    # The per-bucket last value is a partial (map-side) aggregation of the
-    # input: a second, cheap pass whose shuffle is one row per (key, bucket).
-    order_key = F.struct(*[F.col(c) for c in order])
-    last_per_bucket = (base.groupBy(*part)
+    within = staged.withColumn("_in", F.last(F.col(value), ignorenulls=True).over(before))
+    # The summary reads every column of the shuffled rows (ties in ``order``
+    # broken by the rest), so both branches share one exchange.
+    rest = [c for c in staged.columns if c not in order and c not in part]
+    order_key = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    last_per_bucket = (staged.groupBy(*part)
                        .agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_key)).alias("_last")))
     earlier = Window.partitionBy(*kcols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_per_bucket.select(*part, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
@@ -69,6 +74,7 @@ def sequence_numbers(df: DataFrame, keys: Sequence[str], bucket: str,
     base, kcols = _non_null_keys(df, keys)
     part = kcols + [bucket]
     numbered = base.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    # Bucket sizes: a partial aggregation whose shuffle is one row per (key, bucket).
     sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*kcols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))

@@ -72,6 +72,7 @@ def price_series(ticks: DataFrame, bucket_ms: int = SERIES_BUCKET_MS) -> DataFra
     table has one row per symbol and minute.
     """
     valid = (ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+             .select("symbol", "timestamp", "price", "volume")
              .withColumn("_hour", F.floor(F.col("timestamp") / bucket_ms)))
     order = [F.col("timestamp").asc_nulls_last(), F.col("price").asc_nulls_last(),
              F.col("volume").asc_nulls_last()]
