@@ -24,6 +24,32 @@ def drop_null_payloads(messages: DataFrame, value_col: str = "value") -> DataFra
     return messages.where(F.col(value_col).isNotNull())
 
 
+def parse_envelopes(messages: DataFrame, keep: Sequence[str] = ("msg_id",),
+                    value_col: str = "value") -> DataFrame:
+    """Parse each non-null message with the declared envelope schema (``envelope`` column)."""
+    return drop_null_payloads(messages, value_col).select(
+        *keep, F.from_json(F.col(value_col), schemas.ENVELOPE).alias("envelope"))
+
+
+def explode_trades(envelopes: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
+    """One row per element of ``data`` with its 1-based ``position``; pings,
+    empty arrays and unparsable text give none."""
+    exploded = envelopes.select(*keep, F.posexplode(F.col("envelope").getField("data")).alias("_pos", "trade"))
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), "trade")
+
+
+def project_ticks(trades: DataFrame, keep: Sequence[str] = ("msg_id", "position")) -> DataFrame:
+    """Rename the short trade fields: p, s, t, v to price, symbol, timestamp, volume."""
+    trade = F.col("trade")
+    return trades.select(
+        *keep,
+        trade.getField("p").alias("price"),
+        trade.getField("s").alias("symbol"),
+        trade.getField("t").alias("timestamp"),
+        trade.getField("v").alias("volume"),
+    )
+
+
 def parse_trades(messages: DataFrame, order_cols: Sequence[str] = ("msg_id",),
                  value_col: str = "value") -> DataFrame:
     """One row per trade: the order columns, ``position`` (1-based index in the
@@ -32,18 +58,8 @@ def parse_trades(messages: DataFrame, order_cols: Sequence[str] = ("msg_id",),
     Works on batch and streaming DataFrames. Redelivered messages yield their
     trades again; deduplication is a separate, explicit step.
     """
-    envelope = F.from_json(F.col(value_col), schemas.ENVELOPE)
-    exploded = (drop_null_payloads(messages, value_col)
-                .select(*order_cols, F.posexplode(envelope.getField("data")).alias("_pos", "_trade")))
-    trade = F.col("_trade")
-    return exploded.select(
-        *order_cols,
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        trade.getField("p").alias("price"),
-        trade.getField("s").alias("symbol"),
-        trade.getField("t").alias("timestamp"),
-        trade.getField("v").alias("volume"),
-    )
+    envelopes = parse_envelopes(messages, order_cols, value_col)
+    return project_ticks(explode_trades(envelopes, order_cols), [*order_cols, "position"])
 
 
 def ticks_only(trades: DataFrame) -> DataFrame:

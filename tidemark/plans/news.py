@@ -85,7 +85,7 @@ def train_sentiment_model(spark: SparkSession, base_dir: str, model_dir: str,
     labels = sentiment.model_labels(model)
     indexed = test.withColumn("label_index", F.array_position(F.array(*[F.lit(x) for x in labels]),
                                                               F.col("label")) - 1)
-    predictions = model.transform(indexed)
+    predictions = sentiment.predict(model, indexed)
     return sentiment.evaluation_report(predictions, labels)
 
 
