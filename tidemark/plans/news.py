@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars, features, news, sentiment
-from tidemark.sources.tables import read_table
-from tidemark.sources.workspace import run_dir
+from tidemark.sources.tables import is_directory, read_table, table_path
+from tidemark.sources.workspace import run_dir, shared_dir
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,21 +96,50 @@ def sentiment_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return train_sentiment_model(spark, base_dir, f"{run_dir(spark, 'sentiment-model')}/model")
 
 
-def _trained_model(spark: SparkSession, base_dir: str):
-    path = f"{run_dir(spark, 'sentiment-model')}/model"
-    train_sentiment_model(spark, base_dir, path).collect()
+def _table_fingerprint(spark: SparkSession, path: str) -> str:
+    """Name, size and modification time of every file under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
+def trained_model(spark: SparkSession, base_dir: str,
+                  trees: int = sentiment.TREES, max_depth: int = sentiment.MAX_DEPTH):
+    """The sentiment model fitted on the labelled corpus under ``base_dir``.
+
+    Models are kept under the shared folder, keyed by the corpus files (name,
+    size, modification time) and the forest settings: scoring jobs load the
+    saved model, and a corpus that changed is trained again.
+    """
+    corpus_path = table_path(base_dir, "labelled_news")
+    key = hashlib.sha256(f"{_table_fingerprint(spark, corpus_path)}|{trees}|{max_depth}".encode()).hexdigest()[:20]
+    path = f"{shared_dir(spark)}/tidemark/models/sentiment-{key}"
+    if not is_directory(spark, f"{path}/metadata"):
+        staging = f"{run_dir(spark, 'sentiment-model')}/model"
+        train_sentiment_model(spark, base_dir, staging, trees, max_depth).collect()
+        try:
+            sentiment.load_model(staging).save(path)
+        except Exception as err:  # another job saved the same model first
+            if not is_directory(spark, f"{path}/metadata"):
+                raise err
     return sentiment.load_model(path)
 
 
 def score_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each landed article labelled by the saved sentiment model."""
-    model = _trained_model(spark, base_dir)
+    model = trained_model(spark, base_dir)
     return sentiment.score(model, parsed_articles(spark, base_dir).select("msg_id", "summary"))
 
 
 def sentiment_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per related symbol: article counts by sentiment and a net score."""
-    model = _trained_model(spark, base_dir)
+    model = trained_model(spark, base_dir)
     latest = article_dedup(spark, base_dir).select("id", "related", "summary")
     scored = sentiment.score(model, latest)
     return sentiment.sentiment_counts_by_symbol(news.related_symbols(scored))

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
-from tidemark.operators import sentiment
-from tidemark.plans.news import train_sentiment_model
+from tidemark.plans.news import trained_model
 from tidemark.sources.messages import read_landed_stream
 from tidemark.sources.workspace import run_dir
 from tidemark.streaming import news as news_streams
@@ -134,8 +133,7 @@ def news_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def news_sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the news stream with the saved model: summary and sentiment per value."""
     folder = run_dir(spark, "news-sentiment")
-    train_sentiment_model(spark, base_dir, f"{folder}/model").collect()
-    model = sentiment.load_model(f"{folder}/model")
+    model = trained_model(spark, base_dir)
     scored = news_streams.scored_article_stream(_news_messages(spark, base_dir), model)
     runner.finish(runner.start(scored, f"{folder}/checkpoint", runner.parquet_sink(f"{folder}/scored")))
     return runner.read_parquet_or_empty(spark, f"{folder}/scored", "summary string, sentiment string")
