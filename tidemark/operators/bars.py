@@ -52,3 +52,25 @@ def valid_bars(classified: DataFrame) -> DataFrame:
 def quarantined_bars(classified: DataFrame) -> DataFrame:
     """Records that do not parse, with msg_id and raw text."""
     return classified.where(~F.col("valid")).select("msg_id", "received_at", "value")
+
+
+def bar_price_checks(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Bars whose prices contradict each other: one row per (bar, issue).
+
+    Issues: ``high_below_low``; ``high_below_open_close`` (high under open or
+    close); ``low_above_open_close`` (low over open or close); and
+    ``close_usd_differs`` when the instrument is quoted in USD but close_usd is
+    not the close. Symbols match instruments exactly.
+    """
+    from tidemark.operators.sizing import broadcast_if_small
+    usd = broadcast_if_small(instruments.where(F.col("quote_currency") == "USD").select("symbol").distinct())
+    flagged = bars.join(usd.withColumn("_usd", F.lit(True)), "symbol", "left")
+    issues = F.array(
+        F.when(F.col("high") < F.col("low"), F.lit("high_below_low")),
+        F.when(F.col("high") < F.greatest("open", "close"), F.lit("high_below_open_close")),
+        F.when(F.col("low") > F.least("open", "close"), F.lit("low_above_open_close")),
+        F.when(F.coalesce(F.col("_usd"), F.lit(False)) & (F.col("close_usd") != F.col("close")),
+               F.lit("close_usd_differs")),
+    )
+    return (flagged.select("symbol", "date", "msg_id", "open", "high", "low", "close", "close_usd",
+                           F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")))

@@ -152,3 +152,9 @@ def daily_bar_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     bars.valid_bars(classified).write.parquet(f"{out}/bars")
     bars.quarantined_bars(classified).write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/bars")
+
+
+def bar_price_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated daily bars whose prices contradict each other."""
+    classified = bars.classify_bar_records(read_table(spark, base_dir, "bar_messages"))
+    return bars.bar_price_checks(bars.valid_bars(classified), read_table(spark, base_dir, "instruments"))

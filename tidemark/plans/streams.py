@@ -137,3 +137,30 @@ def news_sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = news_streams.scored_article_stream(_news_messages(spark, base_dir), model)
     runner.finish(runner.start(scored, f"{folder}/checkpoint", runner.parquet_sink(f"{folder}/scored")))
     return runner.read_parquet_or_empty(spark, f"{folder}/scored", "summary string, sentiment string")
+
+
+def stored_tick_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price-move alerts of the ingest job, computed from the stored tick table as a stream."""
+    folder = run_dir(spark, "trade-pipeline")
+    run_trade_pipeline(spark, _trade_messages(spark, base_dir), folder)
+    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", trade_streams.ALERT_SCHEMA)
+
+
+def stored_tick_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current per-symbol, per-millisecond statistics of the ingest job, from the stored tick stream."""
+    folder = run_dir(spark, "trade-pipeline")
+    run_trade_pipeline(spark, _trade_messages(spark, base_dir), folder)
+    log = runner.read_parquet_or_empty(spark, f"{folder}/stats_log", STATS_SCHEMA + ", batch_id int")
+    return runner.latest_rows(log, ["symbol", "timestamp"]).select(
+        "symbol", "timestamp", "avg_price", "total_volume", "trade_count")
+
+
+def symbol_trade_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running per-symbol statistics over the trade message stream (update mode)."""
+    folder = run_dir(spark, "symbol-stats")
+    trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
+    runner.finish(runner.start(trade_streams.running_symbol_stats(trades), f"{folder}/checkpoint",
+                               runner.batch_log_sink(f"{folder}/log"), output_mode="update"))
+    log = runner.read_parquet_or_empty(
+        spark, f"{folder}/log", "symbol string, avg_price double, total_volume double, trade_count bigint, batch_id int")
+    return runner.latest_rows(log, ["symbol"]).select("symbol", "avg_price", "total_volume", "trade_count")

@@ -43,6 +43,11 @@ def watermarked_trade_stats(trades: DataFrame, delay: str = "10 minutes") -> Dat
                           "avg_price", "total_volume", "trade_count")
 
 
+def running_symbol_stats(trades: DataFrame) -> DataFrame:
+    """Per-symbol statistics kept current over the stream (update mode)."""
+    return stats.symbol_summary(trades)
+
+
 def running_hourly_stats(trades: DataFrame) -> DataFrame:
     """Per-symbol, per-hour statistics, late trades included (update mode)."""
     return stats.hourly_trade_stats(trades)
