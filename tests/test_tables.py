@@ -34,7 +34,7 @@ def test_dedup_and_keyed_view_laws(spark):
 
 def test_price_series_numbering(spark):
     ticks = read_table(spark, data_dir("odd"), "tick_history")
-    series = tables.price_series(ticks, bucket_ms=600_000)
+    series = tables.price_series(ticks)
     valid = ticks.where("symbol IS NOT NULL AND price IS NOT NULL")
     assert series.count() == valid.count()
     rows = series.orderBy("symbol", "seq").collect()
@@ -48,3 +48,22 @@ def test_price_series_numbering(spark):
             key = lambda x: (x.timestamp, x.price, float("inf") if x.volume is None else x.volume)
             assert key(prev) <= key(r)
         last[r.symbol] = r
+
+
+def test_sorted_numbering_splits_hot_runs(spark):
+    from pyspark.sql import functions as F
+    from tidemark.operators.sequence import sorted_sequence_numbers
+    rows = [("H", 5, 1.0, 1.0)] * 500 + [("H", t, 2.0, 1.0) for t in range(300)] + [("C", 1, 1.0, None)] * 3
+    df = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = sorted_sequence_numbers(df, ["symbol"], [F.col("timestamp"), F.col("price")], "seq").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    by = {}
+    for r in got:
+        by.setdefault(r.symbol, []).append((r.seq, r.timestamp, r.price))
+    for sym, vals in by.items():
+        vals.sort()
+        assert [v[0] for v in vals] == list(range(1, len(vals) + 1))
+        assert [v[1:] for v in vals] == sorted(v[1:] for v in vals)

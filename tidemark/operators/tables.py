@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import sequence_numbers
+from tidemark.operators.sequence import sorted_sequence_numbers
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
@@ -60,23 +60,17 @@ def keyed_view(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return one.select(*keys, *[F.col("_row").getField(c).alias(c) for c in rest])
 
 
-# Time slice for numbering a symbol's ticks in parallel (one minute).
-SERIES_BUCKET_MS = 60_000
-
-
-def price_series(ticks: DataFrame, bucket_ms: int = SERIES_BUCKET_MS) -> DataFrame:
+def price_series(ticks: DataFrame) -> DataFrame:
     """Each symbol's priced ticks numbered in time order (then price, then volume, nulls last).
 
-    Numbering runs per (symbol, minute) and adds the count of the symbol's
-    earlier minutes, so a hot symbol is spread over many tasks; the offsets
-    table has one row per symbol and minute.
+    The numbering rides on one distributed sort, so a hot symbol, or a burst
+    of its trades in one instant, is spread over many tasks.
     """
     valid = (ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-             .select("symbol", "timestamp", "price", "volume")
-             .withColumn("_hour", F.floor(F.col("timestamp") / bucket_ms)))
+             .select("symbol", "timestamp", "price", "volume"))
     order = [F.col("timestamp").asc_nulls_last(), F.col("price").asc_nulls_last(),
              F.col("volume").asc_nulls_last()]
-    numbered = sequence_numbers(valid, ["symbol"], "_hour", order, "seq")
+    numbered = sorted_sequence_numbers(valid, ["symbol"], order, "seq")
     return numbered.select("symbol", "seq", "timestamp", "price", "volume")
 
 
