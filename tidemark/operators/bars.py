@@ -37,7 +37,7 @@ def classify_bar_records(messages: DataFrame, value_col: str = "value") -> DataF
     return (messages.select("msg_id", "received_at", F.col(value_col).alias("value"), fields.alias("_f"))
             .select("msg_id", "received_at", "value", valid.alias("valid"),
                     f[0].alias("symbol"), F.try_to_date(f[1], "yyyy-MM-dd").alias("date"),
-                    *[f[i].cast("double").alias(NUMBER_FIELDS[i - 2]) for i in range(2, 8)]))
+                    *[f[i].try_cast("double").alias(NUMBER_FIELDS[i - 2]) for i in range(2, 8)]))
 
 
 def valid_bars(classified: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,9 +149,13 @@ def sentiment_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_bar_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed daily bars, one per symbol and date; invalid records are quarantined."""
     out = run_dir(spark, "daily-bars")
-    classified = bars.classify_bar_records(read_table(spark, base_dir, "bar_messages"))
-    bars.valid_bars(classified).write.parquet(f"{out}/bars")
-    bars.quarantined_bars(classified).write.parquet(f"{out}/quarantine")
+    classified = bars.classify_bar_records(read_table(spark, base_dir, "bar_messages")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bars.valid_bars(classified).write.parquet(f"{out}/bars")
+        bars.quarantined_bars(classified).write.parquet(f"{out}/quarantine")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out}/bars")
 
 
