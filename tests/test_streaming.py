@@ -97,3 +97,15 @@ def test_watermarked_stats_drop_only_late_groups(spark, scratch, delay):
     cols = ["symbol", "timestamp", "avg_price", "total_volume", "trade_count"]
     # One micro-batch: nothing is late yet, so every group is emitted once.
     assert sorted_rows(got, cols) == sorted_rows(full, cols)
+
+
+def test_dedup_with_state_expiry_keeps_first_arrivals(spark, scratch):
+    table = read_table(spark, data_dir("sf0.001"), "news_messages")
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, table, landing, 0, 10**9, "a")
+    stream = message_stream(spark, landing, schemas.TEXT_MESSAGE)
+    runner.finish(runner.start(news_streams.first_arrival_stream(stream, forget_after_ms=3_600_000),
+                               f"{out}/cp", runner.parquet_sink(f"{out}/dedup")))
+    first = news.first_article_arrivals(news.split_news_responses(table.select("msg_id", "value")))
+    cols = list(news_streams.FIRST_ARRIVAL_COLUMNS)
+    assert sorted_rows(spark.read.parquet(f"{out}/dedup"), cols) == sorted_rows(first, cols)
