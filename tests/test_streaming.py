@@ -22,7 +22,8 @@ def land(spark, table, folder, lo, hi, name):
     part = table.where(f"msg_id >= {lo} AND msg_id < {hi}").orderBy("msg_id").toPandas()
     tmp = os.path.join(folder, f".{name}.tmp")
     import pyarrow as pa
-    pq.write_table(pa.Table.from_pandas(part, preserve_index=False), tmp)
+    pq.write_table(pa.Table.from_pandas(part, preserve_index=False), tmp,
+                   coerce_timestamps="us", allow_truncated_timestamps=True)
     os.rename(tmp, os.path.join(folder, f"{name}.parquet"))
     time.sleep(0.05)
 
