@@ -110,3 +110,25 @@ def test_dedup_with_state_expiry_keeps_first_arrivals(spark, scratch):
     first = news.first_article_arrivals(news.split_news_responses(table.select("msg_id", "value")))
     cols = list(news_streams.FIRST_ARRIVAL_COLUMNS)
     assert sorted_rows(spark.read.parquet(f"{out}/dedup"), cols) == sorted_rows(first, cols)
+
+
+def test_long_running_trade_jobs_start_and_stop(spark, scratch):
+    table = read_table(spark, data_dir("sf0.001"), "trade_messages")
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, table, landing, 0, 10**9, "a")
+    queries = streams.start_trade_jobs(spark, message_stream(spark, landing, schemas.TRADE_MESSAGE), out,
+                                       processing_time="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            queries[0].processAllAvailable()
+            if os.path.isdir(f"{out}/ticks") and spark.read.parquet(f"{out}/ticks").count() > 0:
+                break
+        for q in queries[1:]:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    expected = ticks.parse_trades(table.select("msg_id", "value")).count()
+    assert spark.read.parquet(f"{out}/ticks").count() == expected
+    assert all(q.exception() is None for q in queries)

@@ -64,6 +64,27 @@ def run_trade_pipeline(spark: SparkSession, messages: DataFrame, folder: str) ->
     runner.finish(*feed_alerts_and_stats(spark, folder))
 
 
+def start_trade_jobs(spark: SparkSession, messages: DataFrame, folder: str,
+                     processing_time: str = "10 seconds") -> list:
+    """Start ingest, alerts and statistics as long-running queries and return them.
+
+    The alert and statistics queries follow the stored tick table as it
+    grows; wait with ``spark.streams.awaitAnyTermination()`` so the failure of
+    any query stops the job.
+    """
+    ingest = runner.start(trade_streams.trade_ticks(messages), f"{folder}/checkpoints/ticks",
+                          runner.parquet_sink(f"{folder}/ticks"), available_now=False,
+                          processing_time=processing_time, query_name="tick_ingest")
+    stored = stored_tick_stream(spark, folder)
+    alerts = runner.start(trade_streams.price_alert_stream(stored), f"{folder}/checkpoints/alerts",
+                          runner.parquet_sink(f"{folder}/alerts"), available_now=False,
+                          processing_time=processing_time, query_name="price_alerts")
+    stats = runner.start(trade_streams.running_trade_stats(stored), f"{folder}/checkpoints/stats",
+                         runner.batch_log_sink(f"{folder}/stats_log"), output_mode="update",
+                         available_now=False, processing_time=processing_time, query_name="trade_stats")
+    return [ingest, alerts, stats]
+
+
 def trade_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream landed trade messages into the stored tick table, feeding alerts and statistics."""
     folder = run_dir(spark, "trade-pipeline")
