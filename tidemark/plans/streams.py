@@ -19,7 +19,8 @@ from tidemark.streaming import news as news_streams
 from tidemark.streaming import runner
 from tidemark.streaming import trades as trade_streams
 
-TICK_TABLE_SCHEMA = "msg_id bigint, position int, price double, symbol string, timestamp bigint, volume double"
+TICK_TABLE_SCHEMA = ("msg_id bigint, position int, price double, symbol string, timestamp bigint, volume double, "
+                     "trade_date date")
 STATS_SCHEMA = "symbol string, timestamp bigint, avg_price double, total_volume double, trade_count bigint"
 HOURLY_SCHEMA = "symbol string, bucket_start bigint, avg_price double, total_volume double, trade_count bigint"
 ARTICLE_TABLE_SCHEMA = ("msg_id bigint, category string, datetime bigint, headline string, id bigint, "
@@ -35,9 +36,10 @@ def _news_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_trades(spark: SparkSession, messages: DataFrame, folder: str, available_now: bool = True):
-    """Append the ticks of a message stream to ``folder``/ticks (exactly once)."""
-    return runner.start(trade_streams.trade_ticks(messages), f"{folder}/checkpoints/ticks",
-                        runner.parquet_sink(f"{folder}/ticks"), available_now=available_now)
+    """Append the ticks of a message stream to ``folder``/ticks (exactly once),
+    partitioned by the UTC trade date so time-bounded reads prune files."""
+    return runner.start(trade_streams.stored_ticks(messages), f"{folder}/checkpoints/ticks",
+                        runner.parquet_sink(f"{folder}/ticks", ["trade_date"]), available_now=available_now)
 
 
 def stored_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +74,8 @@ def start_trade_jobs(spark: SparkSession, messages: DataFrame, folder: str,
     grows; wait with ``spark.streams.awaitAnyTermination()`` so the failure of
     any query stops the job.
     """
-    ingest = runner.start(trade_streams.trade_ticks(messages), f"{folder}/checkpoints/ticks",
-                          runner.parquet_sink(f"{folder}/ticks"), available_now=False,
+    ingest = runner.start(trade_streams.stored_ticks(messages), f"{folder}/checkpoints/ticks",
+                          runner.parquet_sink(f"{folder}/ticks", ["trade_date"]), available_now=False,
                           processing_time=processing_time, query_name="tick_ingest")
     stored = stored_tick_stream(spark, folder)
     alerts = runner.start(trade_streams.price_alert_stream(stored), f"{folder}/checkpoints/alerts",

@@ -23,6 +23,13 @@ def trade_ticks(messages: DataFrame) -> DataFrame:
     return ticks.parse_trades(messages.select("msg_id", "value"))
 
 
+def stored_ticks(messages: DataFrame) -> DataFrame:
+    """Ticks of a message stream plus ``trade_date`` (UTC date of the trade
+    time), the partition column of the stored tick table."""
+    trades = trade_ticks(messages)
+    return trades.withColumn("trade_date", F.to_date(F.timestamp_millis("timestamp")))
+
+
 def running_trade_stats(trades: DataFrame) -> DataFrame:
     """Per-symbol, per-millisecond statistics; in update mode each batch emits
     the groups it changed. Late trades update their group whatever their age."""
