@@ -163,3 +163,8 @@ def bar_price_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated daily bars whose prices contradict each other."""
     classified = bars.classify_bar_records(read_table(spark, base_dir, "bar_messages"))
     return bars.bar_price_checks(bars.valid_bars(classified), read_table(spark, base_dir, "instruments"))
+
+
+def news_volume_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles per publication hour and category, one version per article id."""
+    return news.hourly_article_counts(article_dedup(spark, base_dir))

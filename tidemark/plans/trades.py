@@ -98,3 +98,9 @@ def price_floor_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def volume_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored ticks with volume above their instrument's limit."""
     return alerts.volume_alerts(_ticks(spark, base_dir), read_table(spark, base_dir, "instruments"))
+
+
+def alert_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol, how late price-move alerts arrive after their trades (for sizing watermarks)."""
+    arrivals = read_table(spark, base_dir, "trade_messages").select("msg_id", "received_at")
+    return alerts.alert_latency(price_move_alerts(spark, base_dir), arrivals)
