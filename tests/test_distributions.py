@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from tidemark.operators import distributions, tables
@@ -104,3 +105,23 @@ def test_large_copy_groups_are_chunked(spark):
     one_chunk = sorted(map(tuple, tables.sample_rows(df, 0.3, 5).collect()))
     assert small_chunks == one_chunk
     assert abs(len(one_chunk) - 903) <= 4 * math.sqrt(3010 * 0.3 * 0.7) + 1
+
+
+def test_exact_quantiles_match_brute_force_across_partitions(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    rows = [("H", float(v), int(w)) for v, w in zip(rng.normal(100, 20, 300).round(2), rng.integers(1, 50, 300))]
+    rows += [("L", 5.0, 3), ("L", 7.5, 1), ("S", 1.0, 1)]
+    counts = spark.createDataFrame(rows, "k string, v double, w long").groupBy("k", "v").agg(F.sum("w").alias("w"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r.k: r for r in distributions.exact_quantiles(
+            counts, "k", "v", "w", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for k in ("H", "L", "S"):
+        values = np.repeat([r.v for r in counts.where(F.col("k") == k).collect()],
+                           [r.w for r in counts.where(F.col("k") == k).collect()])
+        expected = np.percentile(values, [25, 50, 75])
+        assert got[k].n == len(values)
+        assert [got[k].q1, got[k].median, got[k].q3] == pytest.approx(list(expected), rel=1e-12)

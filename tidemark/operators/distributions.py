@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTOGRAM_BINS = 30
@@ -119,18 +119,61 @@ def _box_from_quartiles(counts: DataFrame, quartiles: DataFrame, whisker: float)
                     F.col("outliers").cast("bigint").alias("outliers")))
 
 
+def exact_quantiles(counts: DataFrame, key: str, value: str, weight: str,
+                    probabilities: list[float], names: list[str]) -> DataFrame:
+    """Exact quantiles per key by linear interpolation between order statistics
+    (position p * (n - 1) from 0), over (key, value, weight) rows.
+
+    Fully distributed: the distinct values are range-sorted, so a key with
+    many values spans many tasks; each row learns how many values of its key
+    come before it (a running sum within its sorted partition plus the totals
+    of earlier partitions), and the few target ranks per key are broadcast and
+    matched by a range condition. No task holds a key's values.
+    """
+    ordered = counts.orderBy(key, value).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ordered.withColumn("_before_in_part", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    blocks = ordered.groupBy("_part", key).agg(F.sum(weight).alias("_block"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_part", key, F.coalesce(F.sum("_block").over(earlier), F.lit(0)).alias("_offset"))
+    # The offsets and target tables are a few rows per key: AQE broadcasts them
+    # at run time from their measured size (counting them first would re-run the sort).
+    cumulative = (ranked.join(offsets, ["_part", key])
+                  .select(key, value, weight, (F.col("_offset") + F.col("_before_in_part")).alias("_start")))
+    totals = counts.groupBy(key).agg(F.sum(weight).alias("n"))
+    targets = totals.select(key, "n", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_q"), F.lit(p).alias("_p"),
+                 F.floor(F.lit(p) * (F.col("n") - 1)).alias("_lo"),
+                 F.ceil(F.lit(p) * (F.col("n") - 1)).alias("_hi"))
+        for i, p in enumerate(probabilities)])))
+    ends = targets.select(key, "n", "_q", "_p", F.explode(F.array(
+        F.struct(F.lit("lo").alias("_end"), F.col("_lo").alias("_rank")),
+        F.struct(F.lit("hi").alias("_end"), F.col("_hi").alias("_rank")))).alias("_t")).select(
+        key, "n", "_q", "_p", "_t._end", "_t._rank")
+    hit = (cumulative.join(ends, key)
+           .where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_start") + F.col(weight))))
+    pairs = hit.groupBy(key, "n", "_q", "_p").agg(
+        F.max(F.when(F.col("_end") == "lo", F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_end") == "lo", F.col("_rank"))).alias("_rlo"),
+        F.max(F.when(F.col("_end") == "hi", F.col(value))).alias("_vhi"),
+        F.max(F.when(F.col("_end") == "hi", F.col("_rank"))).alias("_rhi"))
+    pos = F.col("_p") * (F.col("n") - 1)
+    q = F.when(F.col("_rlo") == F.col("_rhi"), F.col("_vlo")).otherwise(
+        (F.col("_rhi") - pos) * F.col("_vlo") + (pos - F.col("_rlo")) * F.col("_vhi"))
+    wide = pairs.groupBy(key, "n").agg(*[
+        F.max(F.when(F.col("_q") == i, q)).alias(name) for i, name in enumerate(names)])
+    return wide
+
+
 def price_box_stats(ticks: DataFrame, whisker: float = WHISKER) -> DataFrame:
     """Exact box-plot statistics of price per symbol (linear interpolation quartiles).
 
-    ``percentile`` with a frequency column merges (price, count) maps, so a
-    symbol's memory is its number of distinct prices.
+    Quartiles come from ``exact_quantiles`` over (symbol, price, count), so
+    neither a hot symbol's rows nor its distinct prices gather in one task.
     """
     counts = _price_counts(ticks)
-    quartiles = (counts.groupBy("symbol")
-                 .agg(F.sum("w").alias("n"),
-                      F.percentile(F.col("price"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("w")).alias("_q"))
-                 .select("symbol", "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(["q1", "median", "q3"])]))
-    return _box_from_quartiles(counts, quartiles, whisker)
+    quartiles = exact_quantiles(counts, "symbol", "price", "w", QUARTILES, ["q1", "median", "q3"])
+    return _box_from_quartiles(counts, quartiles.select("symbol", "n", "q1", "median", "q3"), whisker)
 
 
 def price_box_stats_approx(ticks: DataFrame, whisker: float = WHISKER,
