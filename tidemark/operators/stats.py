@@ -92,3 +92,18 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
     return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in rest])
+
+
+def late_trade_share(trades: DataFrame, delay_ms: int = 60_000, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Per symbol and hour of trade time: trades, trades that arrived more than
+    ``delay_ms`` after their trade time, and that share, for choosing a watermark.
+
+    ``trades`` carries symbol, timestamp (trade time, epoch ms) and received_at.
+    Trades without symbol, trade time or arrival time are left out.
+    """
+    timed = with_hour_bucket(trades.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()
+                                          & F.col("received_at").isNotNull()), bucket_ms)
+    late = (F.unix_millis("received_at") - F.col("timestamp")) > F.lit(delay_ms)
+    return (timed.groupBy("symbol", "bucket_start")
+            .agg(F.count(F.lit(1)).alias("trades"), F.count_if(late).alias("late_trades"))
+            .withColumn("late_share", F.col("late_trades") / F.col("trades")))

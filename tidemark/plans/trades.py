@@ -104,3 +104,9 @@ def alert_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per symbol, how late price-move alerts arrive after their trades (for sizing watermarks)."""
     arrivals = read_table(spark, base_dir, "trade_messages").select("msg_id", "received_at")
     return alerts.alert_latency(price_move_alerts(spark, base_dir), arrivals)
+
+
+def late_trade_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and trade hour, the share of trades arriving over a minute late."""
+    messages = read_table(spark, base_dir, "trade_messages").select("msg_id", "received_at", "value")
+    return stats.late_trade_share(ticks.parse_trades(messages, order_cols=("msg_id", "received_at")))
