@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,10 +114,10 @@ def exploration_charts(spark: SparkSession, base_dir: str) -> DataFrame:
     run folder. Returns one row per chart: chart, rows written, path.
     """
     out = run_dir(spark, "exploration")
-    # Every chart reads the same four columns; keep them for the job's
-    # duration (memory, spilling to disk) instead of scanning once per chart.
-    ticks = _ticks(spark, base_dir).select("symbol", "timestamp", "price", "volume") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Each chart scans the four Parquet columns it needs again: a columnar scan
+    # is cheaper and safer at scale than caching the whole tick table on
+    # executor disks.
+    ticks = _ticks(spark, base_dir).select("symbol", "timestamp", "price", "volume")
     outputs = {
         "price_series": tables.price_series(ticks),
         "price_histogram": distributions.price_histogram(ticks),
@@ -130,11 +129,8 @@ def exploration_charts(spark: SparkSession, base_dir: str) -> DataFrame:
         "stats_summary": symbol_summary(_latest_stats(spark, base_dir).withColumnRenamed("avg_price", "price")
                                         .withColumnRenamed("total_volume", "volume")),
     }
-    try:
-        for name, df in outputs.items():
-            df.write.parquet(f"{out}/{name}")
-    finally:
-        ticks.unpersist()
+    for name, df in outputs.items():
+        df.write.parquet(f"{out}/{name}")
     counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("chart"), "rows", F.lit(f"{out}/{name}").alias("path"))
               for name in outputs]
