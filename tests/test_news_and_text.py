@@ -106,3 +106,11 @@ def test_bar_records(spark):
     good = [(r.symbol, str(r.date), r.open, r.msg_id) for r in bars.valid_bars(classified).collect()]
     assert good == [("ABC", "2024-01-02", 1.6, 3)]
     assert sorted(r.msg_id for r in bars.quarantined_bars(classified).collect()) == [1, 4, 5, 6, 7, 8, 9, 10]
+
+
+def test_values_with_leading_white_space(spark):
+    # Made-up landed values for the test.
+    df = spark.createDataFrame([(1, '\n\t[{"id": 1}, {"id": 2}]'), (2, '\r\n {"id": 3}')],
+                               "msg_id bigint, value string")
+    got = sorted((r.msg_id, r.position, r.id) for r in news.split_news_responses(df).collect())
+    assert got == [(1, 1, 1), (1, 2, 2), (2, 1, 3)]

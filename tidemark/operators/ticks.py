@@ -96,7 +96,7 @@ def audit_trade_messages(messages: DataFrame, value_col: str = "value") -> DataF
     spark = messages.sparkSession
     v = F.col(value_col)
     parsed = messages.select(v.alias("_v"), F.expr(f"try_parse_json({value_col})").alias("_doc"))
-    is_object = F.col("_doc").isNotNull() & F.ltrim(F.col("_v")).startswith("{")
+    is_object = F.col("_doc").isNotNull() & F.regexp_replace(F.col("_v"), r"^\s+", "").startswith("{")
     with_data = parsed.select("_v", is_object.alias("_obj"),
                               F.expr("try_variant_get(_doc, '$.data', 'array<variant>')").alias("_data"))
     classified = with_data.select(

@@ -23,7 +23,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect) expose only the setting
+            configured = None
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
