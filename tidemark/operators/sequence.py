@@ -1,15 +1,17 @@
 """Order-dependent per-key operators that stay parallel under key skew.
 
 A window partitioned by symbol alone puts each symbol on one task, so a symbol
-holding a third of all rows would run on one core. These helpers cut each key
-into ordered buckets (a range of the order key, e.g. a block of message ids or
-an hour), run the window within (key, bucket), and stitch buckets together
-with a small per-(key, bucket) table: the last value of earlier buckets, or
-the number of rows before the bucket. The rows are shuffled once, by (key,
-bucket), for the window; the summary (one row per key and bucket) is joined
-back, broadcast when small. For ``previous_value`` the summary reads the same
-shuffle (AQE reuses the exchange), so expensive inputs such as parsed JSON
-are computed once; bucket sizes come from a partial aggregation instead.
+holding a third of all rows would run on one core. Two remedies:
+
+- ``previous_value`` and ``sequence_numbers`` cut each key into ordered
+  buckets (a block of message ids, a hash bucket), run the window within
+  (key, bucket), and stitch buckets together with a small per-(key, bucket)
+  table: the last value of earlier buckets, or the rows before the bucket.
+  For ``previous_value`` the summary reads the same shuffle as the window
+  (AQE reuses the exchange), so expensive inputs such as parsed JSON are
+  computed once.
+- ``sorted_sequence_numbers`` rides on one range-partitioned sort, which cuts
+  even a run of identical rows across tasks, and adds per-partition offsets.
 """
 
 from __future__ import annotations
