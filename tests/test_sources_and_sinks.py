@@ -52,3 +52,17 @@ def test_run_folders_are_new_under_the_shared_folder(spark):
     base = shared_dir(spark)
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(base) and b.startswith(base)
+
+
+def test_stored_ticks_prune_days(spark, scratch):
+    from tidemark.sources.tables import read_stored_ticks
+    day = 86_400_000
+    rows = [(1, 1, 10.0, "A", d * day + 5, 1.0) for d in range(20_500, 20_505)]
+    df = spark.createDataFrame(rows, "msg_id bigint, position int, price double, symbol string, "
+                                     "timestamp bigint, volume double")
+    df.withColumn("trade_date", F.to_date(F.timestamp_millis("timestamp"))) \
+        .write.partitionBy("trade_date").parquet(f"{scratch}/ticks")
+    picked = read_stored_ticks(spark, f"{scratch}/ticks", 20_501 * day, 20_503 * day)
+    assert sorted(r.timestamp for r in picked.collect()) == [20_501 * day + 5, 20_502 * day + 5]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trade_date" in plan

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The tables the jobs read, in the order reports list them.
 MARKET_TABLES = ["instruments", "trade_messages", "tick_history", "stats_updates",
@@ -24,3 +25,21 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def read_stored_ticks(spark: SparkSession, path: str, start_ms: int | None = None,
+                      end_ms: int | None = None) -> DataFrame:
+    """Read a stored tick table written partitioned by ``trade_date`` (UTC),
+    keeping trades with start_ms <= timestamp < end_ms.
+
+    The bounds become a filter on the partition column, so only the days in
+    range are listed and read, plus a timestamp filter pushed into the scan.
+    """
+    ticks = spark.read.parquet(path)
+    if start_ms is not None:
+        first_day = F.to_date(F.timestamp_millis(F.lit(start_ms)))
+        ticks = ticks.where((F.col("trade_date") >= first_day) & (F.col("timestamp") >= start_ms))
+    if end_ms is not None:
+        last_day = F.to_date(F.timestamp_millis(F.lit(end_ms)))
+        ticks = ticks.where((F.col("trade_date") <= last_day) & (F.col("timestamp") < end_ms))
+    return ticks
