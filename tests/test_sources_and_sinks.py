@@ -66,3 +66,20 @@ def test_stored_ticks_prune_days(spark, scratch):
     assert sorted(r.timestamp for r in picked.collect()) == [20_501 * day + 5, 20_502 * day + 5]
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trade_date" in plan
+
+
+def test_news_directory_stream_parses_lines(spark, scratch):
+    from tidemark.operators import news
+    from tidemark.streaming import runner
+    # Made-up article lines for the test, one of them junk.
+    lines = ['{"id": 1, "summary": "Caf\\u00e9 line", "related": "A"}', "junk", '{"id": 3000000000}']
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/part-1.txt", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    stream = messages.read_news_directory(spark, f"{scratch}/landing")
+    parsed = news.parse_articles(stream, keep=(), value_col="value")
+    runner.finish(runner.start(parsed, f"{scratch}/cp", runner.parquet_sink(f"{scratch}/out")))
+    got = sorted((r.id, r.summary) for r in spark.read.parquet(f"{scratch}/out").collect()
+                 if r.id is not None)
+    assert got == [(1, "Café line"), (3000000000, None)]
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
