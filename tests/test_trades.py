@@ -150,3 +150,10 @@ def test_global_thresholds_and_label_names(spark):
     idx = spark.createDataFrame([(0.0,), (2.0,), (3.0,), (None,)], "prediction double")
     got = [r.n for r in idx.select(label_name("prediction", ["negative", "neutral", "positive"]).alias("n")).collect()]
     assert got == ["negative", "positive", "unknown", "unknown"]
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from tidemark.operators.sizing import broadcast_if_small
+    small = spark.range(5)
+    assert "broadcast" in str(broadcast_if_small(small, max_rows=10)._jdf.queryExecution().logical()).lower()
+    assert "broadcast" not in str(broadcast_if_small(small, max_rows=3)._jdf.queryExecution().logical()).lower()
