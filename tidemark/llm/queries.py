@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import repeats
+from tidemark.llm import repeats, simhash
 from tidemark.llm.common import read_documents
 
 
@@ -16,3 +16,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near copies it belongs to."""
+    return simhash.simhash_groups(read_documents(spark, base_dir), shingle_words=3, max_bits=3)
