@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import repeats, simhash
-from tidemark.llm.common import read_documents
+from tidemark.llm import language, repeats, simhash, token_files
+from tidemark.llm.common import fold, read_documents
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,3 +24,18 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.simhash_groups(read_documents(spark, base_dir), shingle_words=3, max_bits=3)
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from four of five folds of the labelled ones."""
+    docs = read_documents(spark, base_dir, "doc_id", "text", "lang")
+    learned = language.learn_languages(docs.where(fold(F.col("doc_id")) != 0))
+    found = language.identify_languages(docs, learned)
+    return found.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def token_id_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, read back from the token file written of all documents."""
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    path = token_files.write_token_file(read_documents(spark, base_dir), definition, end_id=2)
+    return token_files.read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
