@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tidemark.llm import token_files
 
 ODD = ["Hello, World! It's the dog's 123 bones and éclair ΑΣ \x1c x", "", None, " \n ", "<|endoftext|> a<|endoftext|>b",
-       "zü ̈x 漢字 🙂🙂!!", "word " * 30_000, "I'LL'S we're 'sun ' s", "́ͅ a ́b"]
+       "zü ̈x 漢字 🙂🙂!!", "word " * 30_000, "I'LL'S we're 'sun ' s x.'s—.y…,z", "A<|EndOfText|>.b C,d", "́ͅ a ́b"]
 
 
 @pytest.fixture(scope="module")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,48 +31,67 @@ from tidemark.llm.common import text_slices
 from tidemark.sources.workspace import run_dir
 
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 FILE_SCHEMA = ("part int, chunk int, n_ids long, planes array<binary>, "
                "documents array<struct<id: bigint, start: bigint, n: bigint>>")
 _DOCUMENTS = pa.list_(pa.struct([("id", pa.int64()), ("start", pa.int64()), ("n", pa.int64())]))
 
 
+# 1: ASCII letters and digits, 2: ASCII punctuation and controls, 0: white space and all other bytes.
+_KIND = np.array([0 if b >= 128 or b == 32 or 9 <= b <= 13 else 1 if chr(b).isalnum() else 2 for b in range(256)], np.uint8)
+
+
 class WordEncoder:
     """Token ids of whole texts, from the ids of their words.
 
-    A tokenizer that drops white space gives a text the ids of its words one after another, so
-    each distinct word is encoded once and then looked up.
+    A tokenizer that lower-cases, drops white space and parts letters from punctuation gives a text the
+    ids of its words one after another. So texts are first split at white space and before
+    punctuation, and each distinct word is encoded once and then looked up.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if self._ids(["Some, WORDS"]) != [sum(self._ids(["some", ",", "words"]), [])]:
+            raise ValueError("the tokenizer must lower-case, drop white space and part letters from punctuation")
         self._forget()
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _forget(self) -> None:
         self.known, self.flat, self.ends = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _words(self, text: bytes) -> list[bytes]:
+        lower = text.lower()
+        if any(s in lower for s in self.special):
+            return text.split()  # special tokens mix letters and punctuation, and case matters in them
+        kind = _KIND[np.frombuffer(lower, np.uint8)]
+        before = np.flatnonzero((kind[:-1] == 1) & (kind[1:] == 2)) + 1
+        return np.insert(np.frombuffer(lower, np.uint8), before, 32).tobytes().split()
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
-        split = [t.split() for t in texts]
+        split = [self._words(t) for t in texts]
         new = list(set().union(*split).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self._forget()
             new = list(set().union(*split))
         if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+            ids = self._ids([w.decode() for w in new])
+            size = np.fromiter(map(len, ids), np.int64, len(ids))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.flat = np.concatenate([self.flat, *(np.array(x, np.uint32) for x in ids)])
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids]))
-        get = self.known.__getitem__
-        words = np.fromiter((i for t in split for i in map(get, t)), np.int64)
+            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, size.sum()))
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(size))
+        last = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, last[-1])
         size = self.ends[words + 1] - self.ends[words]
-        after = np.cumsum(size)
-        out = self.flat[np.arange(size.sum()) + np.repeat(self.ends[words] - after + size, size)]
-        last = np.cumsum([len(t) for t in split])
-        return out, np.diff(np.append(0, np.append(0, after)[last]))
+        after = np.append(0, np.cumsum(size))
+        out = self.flat[np.arange(after[-1]) + np.repeat(self.ends[words] - after[:-1], size)]
+        return out, np.diff(np.append(0, after[last]))
 
 
 @lru_cache(maxsize=1)
@@ -99,7 +119,7 @@ def _chunks(definition: str, end_id: int):
         encoder, part = _encoder(definition), TaskContext.get().partitionId()
         chunk = 0
         for batch in batches:
-            for rows, texts in text_slices(batch, "text", 1 << 20):
+            for rows, texts in text_slices(batch, "text", 2 << 20):
                 ids, sizes = encoder.encode(texts)
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
                 index = [{"id": i, "start": e - n, "n": n}
@@ -116,8 +136,8 @@ def write_token_file(docs: DataFrame, definition: str, path: str | None = None,
                      id_col: str = "doc_id", text_col: str = "text", end_id: int = 2) -> str:
     """Encode whole texts in ascending id order and write them as a token file; returns its path.
 
-    ``definition`` is the JSON text of a tokenizer of the ``tokenizers`` library that drops white
-    space. ``end_id`` follows each document. Null texts count as empty; null ids come first, rows with
+    ``definition`` is the JSON text of a tokenizer of the ``tokenizers`` library that lower-cases,
+    drops white space and parts letters from punctuation. ``end_id`` follows each document. Null texts count as empty; null ids come first, rows with
     equal ids in the order of their texts. Without ``path``, a new folder is taken under the
     session's shared folder. Other columns are not looked at.
     """
