@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, repeats, simhash, token_files
+from tidemark.llm import language, minhash, mixing, overlaps, repeats, simhash, token_files
 from tidemark.llm.common import fold, read_documents
 
 
@@ -39,3 +39,29 @@ def token_id_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
     path = token_files.write_token_file(read_documents(spark, base_dir), definition, end_id=2)
     return token_files.read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that a mix of the sources, weighted 5, 2, 1 in turn, takes from each document."""
+    mix = mixing.mix_sources(read_documents(spark, base_dir), weights=(5, 2, 1), share=1.5, limit=2)
+    return (mix.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
+            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with the items they hold."""
+    benchmark = spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet")
+    return overlaps.benchmark_matches(read_documents(spark, base_dir), benchmark)
+
+
+def edited_text_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How close each document's fingerprint is to that of the next document, and of a text made of halves of both."""
+    docs = read_documents(spark, base_dir, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
+    rows = minhash.beside_next(docs, "doc_id", ["text", "print"], lambda df: minhash.with_fingerprint(df, "text", "print"))
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    edited = F.concat(F.left("text", F.char_length("text") - half), F.left("next_text", half))
+    rows = rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
+    return minhash.with_fingerprint(rows, "edited", "edited_print").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        minhash.packed("print").alias("fingerprint"), minhash.packed("edited_print").alias("edited_fingerprint"),
+        minhash.likeness("print", "edited_print").alias("near_edited"), minhash.likeness("print", "next_print").alias("near_next"))
