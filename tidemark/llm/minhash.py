@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import lower_ascii, words
+from tidemark.llm.common import lower_ascii, stored, words
+from tidemark.operators.sizing import broadcast_if_small
 
 BINS = 128
 BIN_SHIFT = 57  # leaves the top 7 bits
@@ -29,21 +30,22 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str, shingle_words: int
     shingles = F.when(n < shingle_words, F.array(F.xxhash64(hashed))).otherwise(F.transform(
         F.slice(hashed, F.lit(1), F.greatest(n - shingle_words + 1, F.lit(1))),
         lambda first, i: F.xxhash64(first, *[F.get(hashed, i + at) for at in range(1, shingle_words)])))
-    # In sorted order the least hash of a bin is the first with its top bits.
-    bin_of = lambda h: F.shiftrightunsigned(h, BIN_SHIFT).cast("int")
-    firsts = F.filter(least, lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get(least, F.greatest(i - 1, F.lit(0))))))
-    low = lambda h: (h.bitwiseAND(F.lit(255)) - 128).cast("tinyint")
-    by_bin = F.map_from_arrays(F.transform(least, bin_of), F.transform(least, low))
+    # In sorted order the least hash of a bin is the first with its top bits. It is kept as bin * 256 + low bits.
+    bin_of = lambda h: F.shiftrightunsigned(h, BIN_SHIFT)
+    firsts = F.transform(
+        F.filter(least, lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get(least, F.greatest(i - 1, F.lit(0)))))),
+        lambda h: F.shiftleft(bin_of(h), 8).bitwiseOR(h.bitwiseAND(F.lit(255))).cast("int"))
     # An empty bin takes the filled bin that comes first in its own order of bins.
-    borrowed = lambda b: low(F.array_min(F.transform(least, lambda h: F.shiftleft(F.hash(b, bin_of(h)).cast("long"), 8).bitwiseOR(h.bitwiseAND(F.lit(255))))))
-    filled = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.coalesce(F.try_element_at(f"{name}_bins", b), borrowed(b)))
-    ordered = F.transform(F.array_sort(F.transform(least, lambda h: F.struct(bin_of(h).alias("bin"), low(h).alias("low")))), lambda x: x["low"])
+    empty = F.array_except(F.sequence(F.lit(0), F.lit(BINS - 1)), F.transform(least, lambda v: F.shiftright(v, 8)))
+    borrowed = F.transform(empty, lambda b: F.shiftleft(b, 8).bitwiseOR(F.array_min(F.transform(least, lambda v: (
+        F.shiftleft(F.hash(b, F.shiftright(v, 8)).cast("long"), 8).bitwiseOR(v.bitwiseAND(F.lit(255)).cast("long"))))).bitwiseAND(F.lit(255)).cast("int")))
+    filled = F.transform(F.sort_array(F.concat(least, borrowed)), lambda v: (v.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
+    # Each step uses the one before more than once; Spark then computes it once and doesn't repeat it for each element.
     return (df.withColumn(hashed, F.transform(words(lower_ascii(F.col(text_col))), lambda w: F.xxhash64(w)))
             .withColumn(least, F.sort_array(shingles)).drop(hashed)
             .withColumn(least, firsts)
-            .withColumn(f"{name}_bins", by_bin)
-            .withColumn(name, F.when(F.size(least) == BINS, ordered).otherwise(filled))
-            .drop(least, f"{name}_bins"))
+            .withColumn(name, filled)
+            .drop(least))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -72,8 +74,8 @@ def beside_next(docs: DataFrame, id_col: str, columns: list[str], prepare=lambda
     order = Window.orderBy("_block")
     last = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     follows = tops.select("_block", F.coalesce(F.lag("top").over(order), F.last("top").over(last)).alias("top"))
-    follows = follows.select(F.col("_block").alias("_to"), F.col("top._key").alias("_k"), F.col("top._tie").alias("_t"))
-    copies = rows.join(follows, (F.col("_key") == F.col("_k")) & (F.col("_tie") == F.col("_t"))).select(*rows.columns, F.col("_to").alias("_block"), F.lit(True).alias("_copy"))
+    follows = stored(follows.select(F.col("_block").alias("_to"), F.col("top._key").alias("_k"), F.col("top._tie").alias("_t")), "next-ids")
+    copies = rows.join(broadcast_if_small(follows), (F.col("_key") == F.col("_k")) & (F.col("_tie") == F.col("_t"))).select(*rows.columns, F.col("_to").alias("_block"), F.lit(True).alias("_copy"))
     everything = prepare(rows.select("*", block, F.lit(False).alias("_copy")).unionByName(copies))
     after = Window.partitionBy("_block").orderBy("_copy", F.desc("_key"), F.desc("_tie"))
     return (everything.select("*", *[F.lead(c).over(after).alias(f"next_{c}") for c in columns])
