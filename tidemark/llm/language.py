@@ -26,12 +26,12 @@ SLOT_BITS = 20
 LEAST_SHARE, LEAST_RATIO = 2e-6, 0.2
 
 # ASCII letters in lower case; other ASCII characters count as spaces.
-_PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
 def grams(text: bytes) -> np.ndarray:
     """The n-grams of a text, as integers. The text counts as set between spaces."""
-    data = np.frombuffer(b" " + b" ".join(text.translate(_PLAIN).split()) + b" ", np.uint8).astype(np.uint64)
+    data = np.frombuffer(b" " + b" ".join(text.translate(PLAIN).split()) + b" ", np.uint8).astype(np.uint64)
     n = max(0, len(data) - GRAM_BYTES + 1)
     found = np.zeros(n, np.uint64)
     for i in range(GRAM_BYTES):

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, minhash, mixing, overlaps, repeats, simhash, token_files
+from tidemark.llm import language, minhash, mixing, overlaps, repeats, scoring, simhash, token_files, toxicity
 from tidemark.llm.common import fold, read_documents
 
 
@@ -65,3 +65,18 @@ def edited_text_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         minhash.packed("print").alias("fingerprint"), minhash.packed("edited_print").alias("edited_fingerprint"),
         minhash.likeness("print", "edited_print").alias("near_edited"), minhash.likeness("print", "next_print").alias("near_next"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probabilities of every document, under word counts and under a language model of four of five folds."""
+    docs = read_documents(spark, base_dir, "doc_id", "text")
+    scores = scoring.score_texts(docs, docs.where(fold(F.col("doc_id")) != 1))
+    return scores.withColumn("held_out", fold(F.col("doc_id")) == 1)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of four of five folds."""
+    docs = read_documents(spark, base_dir, "doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic").where(fold(F.col("doc_id")) != 0)
+    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    return scores.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
