@@ -12,8 +12,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import LETTER, stored, text_slices
@@ -157,3 +158,12 @@ def identify_languages(docs: DataFrame, learned: LanguageFilter, id_col: str = "
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def language_column(learned: LanguageFilter, text: Column) -> Column:
+    """The language of a text as a column, for filters that keep all other columns. Nulls and ties as above."""
+    @F.pandas_udf("string")
+    def predict(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: learned.predict((t or "").encode())[0])
+
+    return predict(text)

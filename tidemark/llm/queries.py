@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, minhash, mixing, overlaps, repeats, scoring, simhash, token_files, toxicity
+from tidemark.llm import extraction, language, minhash, mixing, overlaps, repeats, scoring, simhash, token_files, toxicity
 from tidemark.llm.common import fold, read_documents
 
 
@@ -78,5 +78,11 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic each document is, learned from the labels of four of five folds."""
     docs = read_documents(spark, base_dir, "doc_id", "text", "lang")
     labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic").where(fold(F.col("doc_id")) != 0)
-    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
     return scores.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extraction.extract_texts(spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -22,7 +22,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import lower_ascii, stored, text_slices, words
@@ -70,7 +70,11 @@ def learn_vocabulary(texts: DataFrame, text_col: str = "text") -> Vocabulary:
     """Count the lower-cased words of whole texts, and one end for each text."""
     tokens = texts.select(F.explode(F.concat(words(lower_ascii(F.col(text_col))), F.array(F.lit(END)))).alias("word"))
     counts = stored(tokens.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    frequent = {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
+    # Of each count, all words or none are taken, so that tasks send the driver no more than it keeps.
+    rank = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("rank", F.sum("words").over(rank))
+    least = sizes.where(F.col("rank") <= FREQUENT).agg(F.min("n")).first()[0]
+    frequent = {r.word: r.n for r in sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word))}
     frequent.setdefault(END, counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0)
     ending = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int") % ENDINGS
     place = {word.encode(): i for i, word in enumerate(frequent)}
