@@ -31,7 +31,7 @@ from tidemark.llm.common import text_slices
 from tidemark.sources.workspace import run_dir
 
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 
 FILE_SCHEMA = ("part int, chunk int, n_ids long, planes array<binary>, "
                "documents array<struct<id: bigint, start: bigint, n: bigint>>")
