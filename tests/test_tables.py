@@ -1,5 +1,7 @@
 """Table profile, preview, dedup, keyed view and price series laws."""
 
+from pyspark.sql import functions as F
+
 from tests.support import data_dir
 from tidemark.operators import tables
 from tidemark.sources.tables import read_table
@@ -50,20 +52,9 @@ def test_price_series_numbering(spark):
         last[r.symbol] = r
 
 
-def test_sorted_numbering_splits_hot_runs(spark):
-    from pyspark.sql import functions as F
-    from tidemark.operators.sequence import sorted_sequence_numbers
-    rows = [("H", 5, 1.0, 1.0)] * 500 + [("H", t, 2.0, 1.0) for t in range(300)] + [("C", 1, 1.0, None)] * 3
-    df = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        got = sorted_sequence_numbers(df, ["symbol"], [F.col("timestamp"), F.col("price")], "seq").collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    by = {}
-    for r in got:
-        by.setdefault(r.symbol, []).append((r.seq, r.timestamp, r.price))
-    for sym, vals in by.items():
-        vals.sort()
-        assert [v[0] for v in vals] == list(range(1, len(vals) + 1))
-        assert [v[1:] for v in vals] == sorted(v[1:] for v in vals)
+def test_price_series_numbers_hold_after_filters(spark):
+    rows = [("H", 5, 1.0, 1.0)] * 50 + [("H", t * 1_000_000, 2.0, 1.0) for t in range(90)] + [("C", 1, 1.0, None)] * 3
+    series = tables.price_series(spark.createDataFrame(rows, SCHEMA).repartition(7))
+    assert series.where("seq = 1").count() == 2
+    assert {(r.symbol, r.first, r.last) for r in series.groupBy("symbol").agg(
+        F.min("seq").alias("first"), F.max("seq").alias("last")).collect()} == {("H", 1, 140), ("C", 1, 3)}

@@ -18,7 +18,8 @@ EXACT_DECIMAL = "decimal(38,18)"
 
 
 def exact(col: Column | str) -> Column:
-    return F.col(col).cast(EXACT_DECIMAL) if isinstance(col, str) else col.cast(EXACT_DECIMAL)
+    """The value as a decimal; null, and so left out of means and totals, from 10^20 on."""
+    return (F.col(col) if isinstance(col, str) else col).try_cast(EXACT_DECIMAL)
 
 
 def rounded_mean(col: Column | str, places: int = 2) -> Column:

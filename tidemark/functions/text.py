@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters removed by cleaning (Java regex, Unicode classes).
 NON_WORD_PATTERN = r"[^\p{L}\p{N}_\p{IsWhite_Space}]"
@@ -50,3 +51,14 @@ def label_name(index: Column | str, labels: list[str], unknown: str = "unknown")
     names = F.array(*[F.lit(x) for x in labels])
     idx = _c(index).cast("int")
     return F.coalesce(F.when((idx >= 0) & (idx < len(labels)), F.get(names, idx)), F.lit(unknown))
+
+
+def parse_json(text: Column, schema: T.DataType | str) -> Column:
+    """The one JSON value that ``text`` holds, or null.
+
+    The parser stops after the first value it finds. Parsed as the only element of an array, text
+    with anything after that value is invalid. Quoted ``NaN`` and ``Infinity`` are text, not numbers.
+    """
+    kind = schema if isinstance(schema, str) else schema.simpleString()
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowNonNumericNumbers": "false"})
+    return F.when(F.size(found) == 1, found[0])

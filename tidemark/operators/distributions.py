@@ -82,10 +82,10 @@ def price_density(ticks: DataFrame, points: int = DENSITY_POINTS,
     near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     contributions = (distinct.select("price", "w", F.explode(near).alias("point"))
                      .select("point", (F.col("w") * F.exp(
-                         -F.pow((lo + (F.col("point") - 1) * step - F.col("price")) / h, 2) / 2)).alias("k")))
+                         -F.pow(F.try_divide(lo + (F.col("point") - 1) * step - F.col("price"), h), 2) / 2)).alias("k")))
     sums = contributions.groupBy("point").agg(F.sum("k").alias("k"))
     grid = spark.range(1, points + 1).select(F.col("id").cast("int").alias("point"))
-    density = F.col("k") / (n * h * F.lit(math.sqrt(2 * math.pi)))
+    density = F.try_divide("k", n * h * F.lit(math.sqrt(2 * math.pi)))
     return (grid.join(F.broadcast(sums.select(F.col("point").cast("int").alias("point"), "k")), "point", "left")
             .withColumn("k", F.coalesce(F.col("k"), F.lit(0.0)))
             .where((n >= 2) & (sd > 0))
@@ -124,20 +124,20 @@ def exact_quantiles(counts: DataFrame, key: str, value: str, weight: str,
     """Exact quantiles per key by linear interpolation between order statistics
     (position p * (n - 1) from 0), over (key, value, weight) rows.
 
-    Fully distributed: the distinct values are range-sorted, so a key with
-    many values spans many tasks; each row learns how many values of its key
-    come before it (a running sum within its sorted partition plus the totals
-    of earlier partitions), and the few target ranks per key are broadcast and
-    matched by a range condition. No task holds a key's values.
+    Values are cut into buckets about 0.1% wide, so a key with many values
+    spans many tasks. Each row learns how many values of its key come before it
+    (a running sum within its bucket plus the totals of earlier buckets), and
+    the few target ranks per key are matched by a range condition. Buckets
+    follow from the values alone, whatever the partitioning.
     """
-    ordered = counts.orderBy(key, value).withColumn("_part", F.spark_partition_id())
+    ordered = counts.withColumn("_part", F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000))
     within = Window.partitionBy("_part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = ordered.withColumn("_before_in_part", F.coalesce(F.sum(weight).over(within), F.lit(0)))
     blocks = ordered.groupBy("_part", key).agg(F.sum(weight).alias("_block"))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_part", key, F.coalesce(F.sum("_block").over(earlier), F.lit(0)).alias("_offset"))
     # The offsets and target tables are a few rows per key: AQE broadcasts them
-    # at run time from their measured size (counting them first would re-run the sort).
+    # at run time from their measured size.
     cumulative = (ranked.join(offsets, ["_part", key])
                   .select(key, value, weight, (F.col("_offset") + F.col("_before_in_part")).alias("_start")))
     totals = counts.groupBy(key).agg(F.sum(weight).alias("n"))

@@ -1,17 +1,16 @@
 """Order-dependent per-key operators that stay parallel under key skew.
 
 A window partitioned by symbol alone puts each symbol on one task, so a symbol
-holding a third of all rows would run on one core. Two remedies:
-
-- ``previous_value`` and ``sequence_numbers`` cut each key into ordered
-  buckets (a block of message ids, a hash bucket), run the window within
-  (key, bucket), and stitch buckets together with a small per-(key, bucket)
-  table: the last value of earlier buckets, or the rows before the bucket.
-  For ``previous_value`` the summary reads the same shuffle as the window
-  (AQE reuses the exchange), so expensive inputs such as parsed JSON are
-  computed once.
-- ``sorted_sequence_numbers`` rides on one range-partitioned sort, which cuts
-  even a run of identical rows across tasks, and adds per-partition offsets.
+holding a third of all rows would run on one core.
+
+``previous_value`` and ``sequence_numbers`` cut each key into ordered buckets
+(a block of message ids, an hour, a hash bucket), run the window within
+(key, bucket), and stitch buckets together with a small per-(key, bucket)
+table: the last value of earlier buckets, or the rows before the bucket.
+For ``previous_value`` the summary reads the same shuffle as the window
+(AQE reuses the exchange), so expensive inputs such as parsed JSON are
+computed once. Buckets follow from the data alone, so results don't depend on
+partitioning or on what the optimizer reuses.
 """
 
 from __future__ import annotations
@@ -83,34 +82,3 @@ def sequence_numbers(df: DataFrame, keys: Sequence[str], bucket: str,
     joined = numbered.join(offsets, part, "left")
     return (joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("bigint"))
             .drop("_rn", "_offset", *kcols))
-
-
-def sorted_sequence_numbers(df: DataFrame, keys: Sequence[str], order: Sequence, out: str) -> DataFrame:
-    """Add ``out``: 1, 2, 3 ... per key in ``order``, through one distributed sort.
-
-    The rows are range-partitioned and sorted by (keys, order, input row id),
-    so a hot key, even a run of identical rows, is cut across many tasks.
-    Within a sorted partition a key's rows are contiguous, so a row's number
-    is its offset in the partition's block of that key plus the rows of the
-    key in earlier partitions, taken from a table with one row per
-    (partition, key). Rows equal in every order column are numbered in input
-    order, which is arbitrary but consistent.
-    """
-    base, kcols = _non_null_keys(df, keys)
-    tagged = base.withColumn("_input_id", F.monotonically_increasing_id())
-    sort_cols = [F.col(c) for c in kcols] + [F.col(c) if isinstance(c, str) else c for c in order] + [F.col("_input_id")]
-    ranked = (tagged.orderBy(*sort_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    # The block table reads whole rows (the minimum is taken on a struct led by
-    # the position), so it shares the sort's exchange instead of sorting again.
-    rest = [c for c in ranked.columns if c not in ("_part", "_pos", *kcols)]
-    blocks = (ranked.groupBy("_part", *kcols)
-              .agg(F.min(F.struct("_pos", *rest)).getField("_pos").alias("_first"),
-                   F.count(F.lit(1)).alias("_rows")))
-    earlier = Window.partitionBy(*kcols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_part", *kcols, "_first",
-                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    joined = ranked.join(offsets, ["_part", *kcols], "left")
-    return (joined.withColumn(out, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
-            .drop("_input_id", "_part", "_pos", "_first", "_offset", *kcols))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import sorted_sequence_numbers
+from tidemark.operators.sequence import sequence_numbers
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
@@ -63,14 +63,15 @@ def keyed_view(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def price_series(ticks: DataFrame) -> DataFrame:
     """Each symbol's priced ticks numbered in time order (then price, then volume, nulls last).
 
-    The numbering rides on one distributed sort, so a hot symbol, or a burst
-    of its trades in one instant, is spread over many tasks.
+    Rows are numbered within hours, and each hour starts from the number of
+    rows in earlier hours, so a hot symbol is spread over many tasks.
     """
+    hour = F.coalesce(F.floor(F.col("timestamp") / 3_600_000), F.lit(2**62))
     valid = (ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-             .select("symbol", "timestamp", "price", "volume"))
+             .select("symbol", "timestamp", "price", "volume", hour.alias("_hour")))
     order = [F.col("timestamp").asc_nulls_last(), F.col("price").asc_nulls_last(),
              F.col("volume").asc_nulls_last()]
-    numbered = sorted_sequence_numbers(valid, ["symbol"], order, "seq")
+    numbered = sequence_numbers(valid, ["symbol"], "_hour", order, "seq")
     return numbered.select("symbol", "seq", "timestamp", "price", "volume")
 
 

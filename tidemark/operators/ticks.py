@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.functions.text import parse_json
 
 TICK_COLUMNS = ["price", "symbol", "timestamp", "volume"]
 
@@ -28,7 +29,7 @@ def parse_envelopes(messages: DataFrame, keep: Sequence[str] = ("msg_id",),
                     value_col: str = "value") -> DataFrame:
     """Parse each non-null message with the declared envelope schema (``envelope`` column)."""
     return drop_null_payloads(messages, value_col).select(
-        *keep, F.from_json(F.col(value_col), schemas.ENVELOPE).alias("envelope"))
+        *keep, parse_json(F.col(value_col), schemas.ENVELOPE).alias("envelope"))
 
 
 def explode_trades(envelopes: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
@@ -44,7 +45,8 @@ def project_ticks(trades: DataFrame, keep: Sequence[str] = ("msg_id", "position"
     return trades.select(
         *keep,
         trade.getField("p").alias("price"),
-        trade.getField("s").alias("symbol"),
+        F.when(F.schema_of_variant(trade.getField("s")) == "STRING",
+               F.try_variant_get(trade.getField("s"), "$", "string")).alias("symbol"),
         trade.getField("t").alias("timestamp"),
         trade.getField("v").alias("volume"),
     )
@@ -95,10 +97,11 @@ def audit_trade_messages(messages: DataFrame, value_col: str = "value") -> DataF
     """
     spark = messages.sparkSession
     v = F.col(value_col)
-    parsed = messages.select(v.alias("_v"), F.expr(f"try_parse_json({value_col})").alias("_doc"))
-    is_object = F.col("_doc").isNotNull() & F.regexp_replace(F.col("_v"), r"^\s+", "").startswith("{")
+    parsed = messages.select(v.alias("_v"), F.expr(f"try_parse_json(concat('[', {value_col}, ']'))").alias("_doc"))
+    alone = F.expr("try_variant_get(_doc, '$[1]', 'variant')").isNull()  # nothing after the object
+    is_object = F.col("_doc").isNotNull() & alone & F.regexp_replace(F.col("_v"), r"^\s+", "").startswith("{")
     with_data = parsed.select("_v", is_object.alias("_obj"),
-                              F.expr("try_variant_get(_doc, '$.data', 'array<variant>')").alias("_data"))
+                              F.expr("try_variant_get(_doc, '$[0].data', 'array<variant>')").alias("_data"))
     classified = with_data.select(
         F.when(F.col("_v").isNull(), "null")
         .when(~F.col("_obj"), "unparsable")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 from tidemark.plans.news import trained_model
-from tidemark.sources.messages import read_landed_stream
+from tidemark.sources.messages import MAX_FILES_PER_TRIGGER, read_landed_stream
 from tidemark.sources.workspace import run_dir
 from tidemark.streaming import news as news_streams
 from tidemark.streaming import runner
@@ -27,12 +27,13 @@ ARTICLE_TABLE_SCHEMA = ("msg_id bigint, category string, datetime bigint, headli
                         "image string, related string, source string, summary string, url string")
 
 
-def _trade_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_landed_stream(spark, base_dir, "trade_messages", schemas.TRADE_MESSAGE)
+def _trade_messages(spark: SparkSession, base_dir: str, in_order: bool = False) -> DataFrame:
+    """``in_order``: take all that has landed as one batch, so that no file's time decides what comes first."""
+    return read_landed_stream(spark, base_dir, "trade_messages", schemas.TRADE_MESSAGE, None if in_order else MAX_FILES_PER_TRIGGER)
 
 
-def _news_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_landed_stream(spark, base_dir, "news_messages", schemas.TEXT_MESSAGE)
+def _news_messages(spark: SparkSession, base_dir: str, in_order: bool = False) -> DataFrame:
+    return read_landed_stream(spark, base_dir, "news_messages", schemas.TEXT_MESSAGE, None if in_order else MAX_FILES_PER_TRIGGER)
 
 
 def ingest_trades(spark: SparkSession, messages: DataFrame, folder: str, available_now: bool = True):
@@ -50,8 +51,7 @@ def stored_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
 def feed_alerts_and_stats(spark: SparkSession, folder: str, available_now: bool = True):
     """Start the alert and statistics queries on the stored tick stream."""
     stored = stored_tick_stream(spark, folder)
-    alerts = runner.start(trade_streams.price_alert_stream(stored), f"{folder}/checkpoints/alerts",
-                          runner.parquet_sink(f"{folder}/alerts"), available_now=available_now)
+    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder), available_now=available_now)
     stats = runner.start(trade_streams.running_trade_stats(stored), f"{folder}/checkpoints/stats",
                          runner.batch_log_sink(f"{folder}/stats_log"), output_mode="update",
                          available_now=available_now)
@@ -78,8 +78,7 @@ def start_trade_jobs(spark: SparkSession, messages: DataFrame, folder: str,
                           runner.parquet_sink(f"{folder}/ticks", ["trade_date"]), available_now=False,
                           processing_time=processing_time, query_name="tick_ingest")
     stored = stored_tick_stream(spark, folder)
-    alerts = runner.start(trade_streams.price_alert_stream(stored), f"{folder}/checkpoints/alerts",
-                          runner.parquet_sink(f"{folder}/alerts"), available_now=False,
+    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder), available_now=False,
                           processing_time=processing_time, query_name="price_alerts")
     stats = runner.start(trade_streams.running_trade_stats(stored), f"{folder}/checkpoints/stats",
                          runner.batch_log_sink(f"{folder}/stats_log"), output_mode="update",
@@ -120,10 +119,9 @@ def trade_stats_stream_watermarked(spark: SparkSession, base_dir: str) -> DataFr
 def price_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-move alerts with the last price per symbol kept as checkpointed state."""
     folder = run_dir(spark, "price-alerts")
-    trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
-    runner.finish(runner.start(trade_streams.price_alert_stream(trades), f"{folder}/checkpoint",
-                               runner.parquet_sink(f"{folder}/alerts")))
-    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", trade_streams.ALERT_SCHEMA)
+    trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir, in_order=True))
+    runner.finish(runner.start(trades, f"{folder}/checkpoint", trade_streams.price_alert_sink(folder)))
+    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", trade_streams.ALERT_SCHEMA).select(*schemas.ALERT_COLUMNS)
 
 
 def volume_trend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +146,7 @@ def news_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def news_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pass each article id on once, at its first arrival."""
     folder = run_dir(spark, "news-dedup")
-    runner.finish(runner.start(news_streams.first_arrival_stream(_news_messages(spark, base_dir)),
+    runner.finish(runner.start(news_streams.first_arrival_stream(_news_messages(spark, base_dir, in_order=True)),
                                f"{folder}/checkpoint", runner.parquet_sink(f"{folder}/articles")))
     return runner.read_parquet_or_empty(spark, f"{folder}/articles", news_streams.FIRST_ARRIVAL_SCHEMA)
 
@@ -166,7 +164,7 @@ def stored_tick_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-move alerts of the ingest job, computed from the stored tick table as a stream."""
     folder = run_dir(spark, "trade-pipeline")
     run_trade_pipeline(spark, _trade_messages(spark, base_dir), folder)
-    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", trade_streams.ALERT_SCHEMA)
+    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", trade_streams.ALERT_SCHEMA).select(*schemas.ALERT_COLUMNS)
 
 
 def stored_tick_stats(spark: SparkSession, base_dir: str) -> DataFrame:

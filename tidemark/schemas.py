@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 # skips them while parsing.
 TRADE = T.StructType([
     T.StructField("p", T.DoubleType()),
-    T.StructField("s", T.StringType()),
+    T.StructField("s", T.VariantType()),  # text if the feed is right; the parser would turn any other type into text
     T.StructField("t", T.LongType()),
     T.StructField("v", T.DoubleType()),
 ])

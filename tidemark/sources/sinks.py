@@ -18,7 +18,9 @@ def export_documents(df: DataFrame, path: str, fmt: str = "json", options: dict
         return 0
     observation = Observation("documents")
     observed = df.observe(observation, F.count(F.lit(1)).alias("documents"))
-    writer = observed.write.mode("append").format(fmt).options(**(options or {}))
+    # Every document has all fields, nulls included.
+    own = {"ignoreNullFields": "false"} if fmt == "json" else {}
+    writer = observed.write.mode("append").format(fmt).options(**(own | (options or {})))
     if fmt in ("json", "parquet", "orc", "csv", "text"):
         writer.save(path)
     else:

@@ -3,19 +3,17 @@ price alerts with their baseline carried across micro-batches and restarts."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.operators import stats, ticks
-from tidemark.operators.alerts import DEFAULT_THRESHOLD_PCT
-from tidemark.schemas import ALERT_COLUMNS
+from tidemark.operators.alerts import DEFAULT_THRESHOLD_PCT, price_changes, price_move_alerts
 
 ALERT_SCHEMA = ("symbol string, previous_price double, current_price double, "
                 "price_change_percent double, timestamp bigint, msg_id bigint, position int")
-LAST_PRICE_STATE = "last_price double"
+LAST_PRICES = "msg_id bigint, position int, symbol string, timestamp bigint, price double"
 
 
 def trade_ticks(messages: DataFrame) -> DataFrame:
@@ -23,11 +21,16 @@ def trade_ticks(messages: DataFrame) -> DataFrame:
     return ticks.parse_trades(messages.select("msg_id", "value"))
 
 
+def trade_time(timestamp: Column) -> Column:
+    """Epoch milliseconds as a time; null outside the years 1 to 9999."""
+    return F.when(timestamp.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(timestamp))
+
+
 def stored_ticks(messages: DataFrame) -> DataFrame:
     """Ticks of a message stream plus ``trade_date`` (UTC date of the trade
     time), the partition column of the stored tick table."""
     trades = trade_ticks(messages)
-    return trades.withColumn("trade_date", F.to_date(F.timestamp_millis("timestamp")))
+    return trades.withColumn("trade_date", F.to_date(trade_time(F.col("timestamp"))))
 
 
 def running_trade_stats(trades: DataFrame) -> DataFrame:
@@ -42,8 +45,8 @@ def watermarked_trade_stats(trades: DataFrame, delay: str = "10 minutes") -> Dat
     The event time is the trade time; groups older than the watermark are
     final and their state is dropped, and later trades for them are ignored.
     """
-    timed = (trades.where(F.col("timestamp").isNotNull())
-             .withColumn("event_time", F.timestamp_millis("timestamp"))
+    timed = (trades.withColumn("event_time", trade_time(F.col("timestamp")))
+             .where(F.col("event_time").isNotNull())
              .withWatermark("event_time", delay))
     grouped = stats.trade_stats(timed, ["symbol", "event_time"])
     return grouped.select("symbol", F.unix_millis("event_time").alias("timestamp"),
@@ -60,44 +63,33 @@ def running_hourly_stats(trades: DataFrame) -> DataFrame:
     return stats.hourly_trade_stats(trades)
 
 
-def _alerts_for_symbol(threshold_pct: float, columns: list[str]):
-    """The per-symbol state step (built here so workers receive it by value)."""
-    def step(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["msg_id", "position"], kind="mergesort").reset_index(drop=True)
-        last = state.get[0] if state.exists else None
-        price = pdf["price"].astype("float64")
-        previous = price.ffill().shift(1)
-        if last is not None:
-            previous = previous.fillna(last)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            change = ((price - previous) / previous).abs() * 100.0
-        change = change.where(previous.notna() & (previous != 0) & price.notna())
-        hit = change > threshold_pct
-        priced = price.dropna()
-        if len(priced):
-            state.update((float(priced.iloc[-1]),))
-        out = pd.DataFrame({
-            "symbol": [key[0]] * int(hit.sum()),
-            "previous_price": previous[hit].to_numpy(),
-            "current_price": price[hit].to_numpy(),
-            "price_change_percent": change[hit].to_numpy(),
-            "timestamp": pd.array(pdf["timestamp"][hit], dtype="Int64"),
-            "msg_id": pd.array(pdf["msg_id"][hit], dtype="Int64"),
-            "position": pd.array(pdf["position"][hit], dtype="Int32"),
-        })
-        yield out[columns]
-    return step
-
-
-def price_alert_stream(trades: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:
-    """Alerts for trades more than ``threshold_pct`` away from the symbol's last price.
-
-    The last price per symbol is checkpointed state. Within a micro-batch a
-    symbol's trades are sorted by (msg_id, position); batches arrive in that
-    order. A null symbol is one group. Append output mode.
+def price_alert_sink(folder: str, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> Callable:
+    """Write the price-move alerts of each micro-batch, with each symbol's last price carried over.
+
+    A batch is handled as the batch job handles a table, after one row per symbol with its last price so
+    far; a hot symbol is split across tasks there. Alerts go to ``alerts/batch_id=N`` and last prices to
+    ``last_prices/batch_id=N`` under ``folder``. A replayed batch starts from the prices of the batch before it and
+    replaces what it wrote. Messages must arrive in the order of their ids from batch to batch; within a batch any order will do.
     """
-    return (trades.select("symbol", "msg_id", "position", "timestamp", "price")
-            .groupBy("symbol")
-            .applyInPandasWithState(_alerts_for_symbol(threshold_pct, ALERT_COLUMNS), ALERT_SCHEMA, LAST_PRICE_STATE,
-                                    "append", GroupStateTimeout.NoTimeout))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        trades = batch.select("msg_id", "position", "symbol", "timestamp", "price")
+        if batch_id:
+            carried = batch.sparkSession.read.schema(LAST_PRICES).parquet(f"{folder}/last_prices/batch_id={batch_id - 1}")
+            newest, oldest = carried.agg(F.max("msg_id")).first()[0], trades.agg(F.min("msg_id")).first()[0]
+            if newest is not None and oldest is not None and oldest < newest:
+                raise ValueError(f"message {oldest} arrived after message {newest} had set a last price; "
+                                 "land messages in the order of their ids")
+            trades = carried.unionByName(trades)
+        trades = trades.persist()
+        try:
+            price_move_alerts(price_changes(trades), threshold_pct).write.mode("overwrite").parquet(f"{folder}/alerts/batch_id={batch_id}")
+            last = trades.where("price IS NOT NULL").groupBy("symbol").agg(
+                F.max(F.struct("msg_id", "position", "timestamp", "price")).alias("last"))
+            last.select("last.msg_id", "last.position", "symbol", "last.timestamp", "last.price").write.mode("overwrite").parquet(
+                f"{folder}/last_prices/batch_id={batch_id}")
+        finally:
+            trades.unpersist()
+
+    def configure(writer):
+        return writer.foreachBatch(write_batch)
+    return configure
