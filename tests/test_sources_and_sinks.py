@@ -18,8 +18,8 @@ def test_labelled_csv_with_multiline_text(spark, scratch):
         f.write('Shares flat,neutral,y\n')
         f.write(',negative,z\n')
     rows = messages.read_labelled_news_csv(spark, path).collect()
-    assert [(r.description, r.sentiment) for r in rows] == [
-        ('Profit rose, "strongly"\nacross units', "positive"), ("Shares flat", "neutral"), (None, "negative")]
+    assert {(r.description, r.sentiment) for r in rows} == {
+        ('Profit rose, "strongly"\nacross units', "positive"), ("Shares flat", "neutral"), (None, "negative")}
 
 
 def test_tick_csv_round_trip(spark, scratch):

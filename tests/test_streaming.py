@@ -19,11 +19,9 @@ from tidemark.streaming import trades as trade_streams
 def land(spark, table, folder, lo, hi, name):
     """Write the rows lo <= msg_id < hi of a landed table as one new file."""
     os.makedirs(folder, exist_ok=True)
-    part = table.where(f"msg_id >= {lo} AND msg_id < {hi}").orderBy("msg_id").toPandas()
+    part = table.where(f"msg_id >= {lo} AND msg_id < {hi}").orderBy("msg_id").toArrow()
     tmp = os.path.join(folder, f".{name}.tmp")
-    import pyarrow as pa
-    pq.write_table(pa.Table.from_pandas(part, preserve_index=False), tmp,
-                   coerce_timestamps="us", allow_truncated_timestamps=True)
+    pq.write_table(part, tmp)
     os.rename(tmp, os.path.join(folder, f"{name}.parquet"))
     time.sleep(0.05)
 

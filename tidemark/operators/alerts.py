@@ -10,6 +10,8 @@ a zero baseline gives no change.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from tidemark.operators.sizing import broadcast_if_small
 from tidemark.schemas import ALERT_COLUMNS
 
 DEFAULT_THRESHOLD_PCT = 5.0
+# Columns that give the order of arrival: of landed messages, and of topic records, which have no landing id.
+MESSAGE_ORDER = ("msg_id",)
+TOPIC_ORDER = ("received_at", "topic_partition", "msg_offset")
 # Messages per ordering bucket: bounds the rows one window task sorts for a hot symbol.
 ARRIVAL_BLOCK = 1 << 22
 
@@ -27,23 +32,25 @@ def change_percent(price, previous):
     return F.when(previous != 0, F.abs((price - previous) / previous) * F.lit(100.0))
 
 
-def price_changes(trades: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
+def price_changes(trades: DataFrame, block: int = ARRIVAL_BLOCK, arrival: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """Every trade with its symbol's previous price and the absolute change in percent.
 
-    ``trades`` carries msg_id, position, symbol, timestamp and price. A null
-    symbol is one group. Arrival blocks of ``block`` message ids split a hot
-    symbol across tasks; the last price of earlier blocks carries over.
+    ``trades`` carries the ``arrival`` columns, position, symbol, timestamp and
+    price. A null symbol is one group. Arrival blocks of ``block`` message ids,
+    or of an hour for topic records, split a hot symbol across tasks; the last
+    price of earlier blocks carries over.
     """
-    staged = (trades.select("msg_id", "position", "symbol", "timestamp", "price")
-              .withColumn("_block", F.floor(F.col("msg_id") / block)))
-    with_prev = previous_value(staged, ["symbol"], "_block", ["msg_id", "position"], "price", "previous_price")
+    first = F.col(arrival[0])
+    staged = (trades.select(*arrival, "position", "symbol", "timestamp", "price")
+              .withColumn("_block", F.floor(first / block) if arrival[0] == "msg_id" else F.date_trunc("hour", first)))
+    with_prev = previous_value(staged, ["symbol"], "_block", [*arrival, "position"], "price", "previous_price")
     return with_prev.select(
-        "msg_id", "position", "symbol", "timestamp", "price", "previous_price",
+        *arrival, "position", "symbol", "timestamp", "price", "previous_price",
         change_percent(F.col("price"), F.col("previous_price")).alias("price_change_percent"))
 
 
 def price_move_alerts(changes: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT,
-                      direction: str | None = None) -> DataFrame:
+                      direction: str | None = None, arrival: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """Trades whose change is strictly above the threshold.
 
     ``direction="down"`` keeps falls only, ``"up"`` rises only.
@@ -55,7 +62,7 @@ def price_move_alerts(changes: DataFrame, threshold_pct: float = DEFAULT_THRESHO
         hit = hit & (F.col("price") > F.col("previous_price"))
     return changes.where(hit).select(
         "symbol", "previous_price", F.col("price").alias("current_price"),
-        "price_change_percent", "timestamp", "msg_id", "position")
+        "price_change_percent", "timestamp", *arrival, "position")
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:

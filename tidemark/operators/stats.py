@@ -107,3 +107,18 @@ def late_trade_share(trades: DataFrame, delay_ms: int = 60_000, bucket_ms: int =
     return (timed.groupBy("symbol", "bucket_start")
             .agg(F.count(F.lit(1)).alias("trades"), F.count_if(late).alias("late_trades"))
             .withColumn("late_share", F.col("late_trades") / F.col("trades")))
+
+
+def candles(trades: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+    """Open, high, low and close price, volume and number of trades per symbol and minute of trade time.
+
+    Open and close are the prices of the first and last trade by (timestamp, msg_id, position). Trades
+    without symbol, time or price are left out. Works on streams.
+    """
+    kept = trades.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & F.col("price").isNotNull())
+    order = F.struct("timestamp", "msg_id", "position")
+    start = (F.floor(F.col("timestamp") / bucket_ms) * bucket_ms).cast("bigint")
+    return kept.groupBy("symbol", start.alias("bucket_start")).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"), rounded_total("volume", 5).alias("total_volume"),
+        F.count(F.lit(1)).alias("trade_count"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
+from tidemark.operators.alerts import TOPIC_ORDER
+from tidemark.operators.ticks import parse_trades
 from tidemark.plans.news import trained_model
 from tidemark.sources.messages import MAX_FILES_PER_TRIGGER, read_landed_stream
 from tidemark.sources.workspace import run_dir
@@ -22,6 +24,10 @@ from tidemark.streaming import trades as trade_streams
 TICK_TABLE_SCHEMA = ("msg_id bigint, position int, price double, symbol string, timestamp bigint, volume double, "
                      "trade_date date")
 STATS_SCHEMA = "symbol string, timestamp bigint, avg_price double, total_volume double, trade_count bigint"
+CANDLE_SCHEMA = ("symbol string, bucket_start bigint, open double, high double, low double, close double, "
+                 "total_volume double, trade_count bigint")
+TOPIC_ALERT_SCHEMA = ("symbol string, previous_price double, current_price double, price_change_percent double, "
+                      "timestamp bigint, topic_partition int, msg_offset bigint, position int")
 HOURLY_SCHEMA = "symbol string, bucket_start bigint, avg_price double, total_volume double, trade_count bigint"
 ARTICLE_TABLE_SCHEMA = ("msg_id bigint, category string, datetime bigint, headline string, id bigint, "
                         "image string, related string, source string, summary string, url string")
@@ -185,3 +191,28 @@ def symbol_trade_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     log = runner.read_parquet_or_empty(
         spark, f"{folder}/log", "symbol string, avg_price double, total_volume double, trade_count bigint, batch_id int")
     return runner.latest_rows(log, ["symbol"]).select("symbol", "avg_price", "total_volume", "trade_count")
+
+
+def price_candle_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-minute prices per symbol kept current from the trade stream, for the live price dashboard."""
+    folder = run_dir(spark, "candles")
+    trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
+    runner.finish(runner.start(trade_streams.running_candles(trades), f"{folder}/checkpoint",
+                               runner.batch_log_sink(f"{folder}/log"), output_mode="update"))
+    log = runner.read_parquet_or_empty(spark, f"{folder}/log", CANDLE_SCHEMA + ", batch_id int")
+    return runner.latest_rows(log, ["symbol", "bucket_start"]).drop("batch_id")
+
+
+def topic_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price-move alerts from topic records, ordered by arrival time, partition and offset.
+
+    The ticks are stored with these columns first; alerts follow from the stored ticks.
+    """
+    folder = run_dir(spark, "topic-alerts")
+    records = _trade_messages(spark, base_dir, in_order=True).select(*TOPIC_ORDER, "value")
+    trades = parse_trades(records, TOPIC_ORDER)
+    runner.finish(runner.start(trades, f"{folder}/checkpoints/ticks", runner.parquet_sink(f"{folder}/ticks")))
+    stored = spark.readStream.schema(trades.schema).parquet(f"{folder}/ticks")
+    runner.finish(runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=TOPIC_ORDER)))
+    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", TOPIC_ALERT_SCHEMA).select(
+        "symbol", "previous_price", "current_price", "price_change_percent", "timestamp", "topic_partition", "msg_offset", "position")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import alerts, stats, ticks
 from tidemark.sources.tables import read_table
+from tidemark.sources.workspace import run_dir
 
 
 def _trades(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,3 +111,15 @@ def late_trade_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per symbol and trade hour, the share of trades arriving over a minute late."""
     messages = read_table(spark, base_dir, "trade_messages").select("msg_id", "received_at", "value")
     return stats.late_trade_share(ticks.parse_trades(messages, order_cols=("msg_id", "received_at")))
+
+
+def stats_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the statistics log as its current rows, one per group, and return the log as read back.
+
+    The rewrite goes to a new folder and keeps the log's columns, so the old log stays whole until readers and the
+    statistics stream are pointed at the new one, and later batches still replace compacted rows.
+    """
+    log = read_table(spark, base_dir, "stats_updates")
+    path = f"{run_dir(spark, 'stats-log')}/log"
+    stats.latest_by_key(log, ["symbol", "timestamp"], "batch_id").select(*log.columns).write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,7 +7,7 @@ operators run on the batch table and on the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,10 +78,18 @@ def read_news_directory(spark: SparkSession, path: str,
 def read_labelled_news_csv(spark: SparkSession, path: str,
                            text_column: str = "Description",
                            label_column: str = "Sentiment") -> DataFrame:
-    """Load a labelled news CSV with a header; quoted fields may span lines."""
+    """Load a labelled news CSV with a header; quoted fields may span lines.
+
+    ``row_id`` follows from a row's text, label and, for repeated rows, its
+    number among them, so it is the same however the file is read.
+    """
     raw = (spark.read.option("header", "true").option("multiLine", "true")
            .option("escape", '"').csv(path))
-    return raw.select(F.col(text_column).alias("description"), F.col(label_column).alias("sentiment"))
+    rows = raw.select(F.col(text_column).alias("description"), F.col(label_column).alias("sentiment"))
+    alike = Window.partitionBy("description", "sentiment").orderBy(F.lit(0))
+    return (rows.withColumn("_nth", F.row_number().over(alike))
+            .select(F.xxhash64(F.coalesce("description", F.lit("")), F.coalesce("sentiment", F.lit("")), "_nth").alias("row_id"),
+                    "description", "sentiment"))
 
 
 def read_ticks_csv(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -3,17 +3,16 @@ price alerts with their baseline carried across micro-batches and restarts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import stats, ticks
-from tidemark.operators.alerts import DEFAULT_THRESHOLD_PCT, price_changes, price_move_alerts
+from tidemark.operators.alerts import DEFAULT_THRESHOLD_PCT, MESSAGE_ORDER, price_changes, price_move_alerts
 
 ALERT_SCHEMA = ("symbol string, previous_price double, current_price double, "
                 "price_change_percent double, timestamp bigint, msg_id bigint, position int")
-LAST_PRICES = "msg_id bigint, position int, symbol string, timestamp bigint, price double"
 
 
 def trade_ticks(messages: DataFrame) -> DataFrame:
@@ -58,34 +57,42 @@ def running_symbol_stats(trades: DataFrame) -> DataFrame:
     return stats.symbol_summary(trades)
 
 
+def running_candles(trades: DataFrame) -> DataFrame:
+    """One-minute open, high, low and close prices per symbol; late trades correct their minute (update mode)."""
+    return stats.candles(trades)
+
+
 def running_hourly_stats(trades: DataFrame) -> DataFrame:
     """Per-symbol, per-hour statistics, late trades included (update mode)."""
     return stats.hourly_trade_stats(trades)
 
 
-def price_alert_sink(folder: str, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> Callable:
+def price_alert_sink(folder: str, threshold_pct: float = DEFAULT_THRESHOLD_PCT,
+                     arrival: Sequence[str] = MESSAGE_ORDER) -> Callable:
     """Write the price-move alerts of each micro-batch, with each symbol's last price carried over.
 
     A batch is handled as the batch job handles a table, after one row per symbol with its last price so
     far; a hot symbol is split across tasks there. Alerts go to ``alerts/batch_id=N`` and last prices to
     ``last_prices/batch_id=N`` under ``folder``. A replayed batch starts from the prices of the batch before it and
-    replaces what it wrote. Messages must arrive in the order of their ids from batch to batch; within a batch any order will do.
+    replaces what it wrote. From batch to batch, messages must come in the order of their
+    ``arrival`` columns; within a batch any order will do.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        trades = batch.select("msg_id", "position", "symbol", "timestamp", "price")
+        trades = batch.select(*arrival, "position", "symbol", "timestamp", "price")
+        place = F.struct(*arrival)
         if batch_id:
-            carried = batch.sparkSession.read.schema(LAST_PRICES).parquet(f"{folder}/last_prices/batch_id={batch_id - 1}")
-            newest, oldest = carried.agg(F.max("msg_id")).first()[0], trades.agg(F.min("msg_id")).first()[0]
+            carried = batch.sparkSession.read.schema(trades.schema).parquet(f"{folder}/last_prices/batch_id={batch_id - 1}")
+            newest, oldest = carried.agg(F.max(place)).first()[0], trades.agg(F.min(place)).first()[0]
             if newest is not None and oldest is not None and oldest < newest:
-                raise ValueError(f"message {oldest} arrived after message {newest} had set a last price; "
-                                 "land messages in the order of their ids")
+                raise ValueError(f"{oldest} came in a later batch than {newest}, which has set a last price; "
+                                 "land messages in the order of their arrival")
             trades = carried.unionByName(trades)
         trades = trades.persist()
         try:
-            price_move_alerts(price_changes(trades), threshold_pct).write.mode("overwrite").parquet(f"{folder}/alerts/batch_id={batch_id}")
+            price_move_alerts(price_changes(trades, arrival=arrival), threshold_pct, arrival=arrival).write.mode("overwrite").parquet(f"{folder}/alerts/batch_id={batch_id}")
             last = trades.where("price IS NOT NULL").groupBy("symbol").agg(
-                F.max(F.struct("msg_id", "position", "timestamp", "price")).alias("last"))
-            last.select("last.msg_id", "last.position", "symbol", "last.timestamp", "last.price").write.mode("overwrite").parquet(
+                F.max(F.struct(*arrival, "position", "timestamp", "price")).alias("last"))
+            last.select(*[f"last.{c}" for c in (*arrival, "position")], "symbol", "last.timestamp", "last.price").write.mode("overwrite").parquet(
                 f"{folder}/last_prices/batch_id={batch_id}")
         finally:
             trades.unpersist()
