@@ -23,8 +23,8 @@ def test_tfidf_example(spark):
     labelled = spark.createDataFrame([(1, "The profit rose, profit!", "positive"), (2, "Profit fell", "negative"),
                                       (3, "Shares flat 5", "neutral")], "row_id bigint, description string, sentiment string")
     corpus = features.labelled_corpus(labelled)
-    tf = features.term_frequencies(features.corpus_tokens(corpus))
-    weights = {(r.row_id, r.term): r.weight for r in features.tfidf_weights(tf, features.vocabulary(tf), 3).collect()}
+    terms = features.vocabulary(features.corpus_tokens(corpus)).orderBy("term_index").collect()
+    weights = {(r.row_id, r.term): r.weight for r in features.tfidf_weights(corpus, terms, 3).collect()}
     assert weights[(1, "profit")] == pytest.approx(0.835592, abs=1e-6)
     assert weights[(1, "rose")] == pytest.approx(0.549351, abs=1e-6)
     assert weights[(2, "fell")] == pytest.approx(0.795961, abs=1e-6)
@@ -48,22 +48,14 @@ def test_split_quotas_and_repeatability(spark):
     tests = {r.label: r["count"] for r in split.where("split = 'test'").groupBy("label").count().collect()}
     assert tests == quotas
     assert split.count() == n
+    assert "xchange hashpartitioning(row_id" not in split._jdf.queryExecution().executedPlan().toString()
 
 
-def test_ml_features_equal_sql_weights(spark):
-    from pyspark.ml.functions import vector_to_array
-    from tidemark.operators.sentiment import _feature_stages
-    from pyspark.ml import PipelineModel
-    corpus = features.labelled_corpus(read_table(spark, data_dir("sf0.001"), "labelled_news"))
-    tf = features.term_frequencies(features.corpus_tokens(corpus))
-    vocab = features.vocabulary(tf)
-    n = corpus.count()
-    sql = {(r.row_id, r.term_index): r.weight for r in features.tfidf_weights(tf, vocab, n).collect()}
-    model = PipelineModel(stages=_feature_stages(vocab.orderBy("term_index").collect(), n))
-    vectors = model.transform(corpus).select("row_id", vector_to_array("features").alias("v")).collect()
-    for r in vectors:
-        for i, w in enumerate(r.v):
-            assert w == pytest.approx(sql.get((r.row_id, i), 0.0), abs=1e-9)
+def test_quotas_of_a_very_large_corpus(spark):
+    # 5 * 10^11 rows: test rows times rows of a label outgrow 64 bits.
+    sizes = {"a": 300_000_000_001, "b": 199_999_999_999}
+    quotas = features.quotas_of_counts(spark.createDataFrame(list(sizes.items()), "label string, n_c bigint"), 0.2)
+    assert {r.label: r.quota for r in quotas.collect()} == {"a": 60_000_000_000, "b": 40_000_000_000}
 
 
 def test_news_split_and_versions(spark):

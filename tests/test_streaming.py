@@ -84,7 +84,7 @@ def test_news_streams_survive_restart(spark, scratch):
 
 
 @pytest.mark.parametrize("delay", ["0 seconds", "10 minutes"])
-def test_watermarked_stats_drop_only_late_groups(spark, scratch, delay):
+def test_watermarked_stats_of_one_batch_are_complete(spark, scratch, delay):
     table = read_table(spark, data_dir("sf0.001"), "trade_messages")
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     land(spark, table, landing, 0, 10**9, "a")
@@ -98,6 +98,19 @@ def test_watermarked_stats_drop_only_late_groups(spark, scratch, delay):
     assert sorted_rows(got, cols) == sorted_rows(full, cols)
 
 
+def test_watermark_drops_late_trades(spark, scratch):
+    # Made-up trades, one file per batch: the third is 20 minutes behind the first, the second only 5.
+    minute = 60_000
+    for i, (at, price) in enumerate([(30 * minute, 1.0), (25 * minute, 2.0), (10 * minute, 3.0), (30 * minute, 5.0)]):
+        text = '{"data":[{"s":"A","t":%d,"p":%s,"v":1}]}' % (at, price)
+        land(spark, spark.createDataFrame([(i, 0, i, None, text)], schemas.TRADE_MESSAGE), f"{scratch}/landing", 0, 10, str(i))
+    trades = trade_streams.trade_ticks(message_stream(spark, f"{scratch}/landing", schemas.TRADE_MESSAGE))
+    runner.finish(runner.start(trade_streams.watermarked_trade_stats(trades, "10 minutes"), f"{scratch}/cp",
+                               runner.batch_log_sink(f"{scratch}/log"), output_mode="update"))
+    got = runner.latest_rows(spark.read.parquet(f"{scratch}/log"), ["symbol", "timestamp"])
+    assert sorted_rows(got, ["timestamp", "avg_price", "trade_count"]) == [(25 * minute, 2.0, 1), (30 * minute, 3.0, 2)]
+
+
 def test_dedup_with_state_expiry_keeps_first_arrivals(spark, scratch):
     table = read_table(spark, data_dir("sf0.001"), "news_messages")
     landing, out = f"{scratch}/landing", f"{scratch}/out"

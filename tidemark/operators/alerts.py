@@ -80,13 +80,12 @@ def alert_counts_by_symbol(changes: DataFrame, threshold_pct: float = DEFAULT_TH
         F.max("price_change_percent").alias("max_change_percent"))
 
 
-def alert_latency(alerts: DataFrame, arrivals: DataFrame) -> DataFrame:
+def alert_latency(alerts: DataFrame) -> DataFrame:
     """Per symbol: alerts, and the mean and largest delay (ms) from trade time to
-    the arrival of the message that carried it. ``arrivals`` maps msg_id to
-    received_at; alerts without a trade time are counted but not timed."""
-    timed = alerts.join(arrivals.select("msg_id", "received_at"), "msg_id", "left")
+    ``received_at``, the arrival of the message that carried the trade.
+    Alerts without a trade time are counted but not timed."""
     delay = F.unix_millis("received_at") - F.col("timestamp")
-    return timed.groupBy("symbol").agg(
+    return alerts.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.avg(delay).alias("mean_delay_ms"),
         F.max(delay).alias("max_delay_ms"))

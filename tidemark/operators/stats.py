@@ -88,10 +88,13 @@ def volume_trend(ticks: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep, per key, the row with the largest ``order`` (as a keyed store holds
-    an update log). Null keys form their own group. One partial aggregation."""
+    an update log). Null keys form their own group.
+
+    Rows of a key that share an ``order`` must be equal: each column is picked
+    on its own, so that numbers are aggregated by hash, without a sort.
+    """
     rest = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
-    return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in rest])
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) if c == order else F.max_by(c, order).alias(c) for c in rest])
 
 
 def late_trade_share(trades: DataFrame, delay_ms: int = 60_000, bucket_ms: int = HOUR_MS) -> DataFrame:

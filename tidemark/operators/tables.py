@@ -113,3 +113,19 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, copy_chunk: int = COP
     # Map the 64-bit hash to [0, 1) using its low 53 bits.
     u = (h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double")) / F.lit(float(1 << 53))
     return copies.where(u < F.lit(fraction)).select(*cols)
+
+
+def compare_by_day(source: DataFrame, target: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Per UTC day of ``time_col`` (epoch ms): rows of both tables, and those without an equal row on the other side.
+
+    Nulls equal nulls, and repeated rows must be there as often. ``day`` counts from 1970-01-01.
+    """
+    sides = (source.withColumn("_source", F.lit(1)).withColumn("_target", F.lit(0))
+             .unionByName(target.withColumn("_source", F.lit(0)).withColumn("_target", F.lit(1))))
+    rows = sides.groupBy(*source.columns).agg(F.sum("_source").alias("_source"), F.sum("_target").alias("_target"))
+    ms = F.lit(86_400_000)
+    day = F.call_function("div", F.col(time_col) - F.pmod(time_col, ms), ms)
+    return rows.groupBy(day.alias("day")).agg(
+        F.sum("_source").alias("source_rows"), F.sum("_target").alias("target_rows"),
+        F.sum(F.greatest(F.col("_source") - F.col("_target"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("_target") - F.col("_source"), F.lit(0))).alias("extra_rows"))

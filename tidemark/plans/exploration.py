@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from tidemark.operators import distributions, tables
 from tidemark.operators.stats import average_price as mean_price
 from tidemark.operators.stats import latest_by_key, symbol_summary
 from tidemark.sources.sinks import export_documents
-from tidemark.sources.tables import MARKET_TABLES, read_table
+from tidemark.sources.tables import MARKET_TABLES, Store, configured_store, read_table, table_path
 from tidemark.sources.workspace import run_dir
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
+# The tables that the trade jobs keep, and that exports and transfers copy.
+STORED_TABLES = ("tick_history", "stats_updates")
 
 
 def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +104,8 @@ def stored_table_export(spark: SparkSession, base_dir: str) -> DataFrame:
     written = [
         ("tick_history", export_documents(
             _ticks(spark, base_dir).select("symbol", "timestamp", "price", "volume"), f"{out}/tick_history")),
-        ("stats_updates", export_documents(_latest_stats(spark, base_dir), f"{out}/stats_updates")),
+        ("stats_updates", export_documents(_latest_stats(spark, base_dir), f"{out}/stats_updates",
+                                           source=read_table(spark, base_dir, "stats_updates"))),
     ]
     return spark.createDataFrame(written, "table string, documents bigint")
 
@@ -135,3 +139,26 @@ def exploration_charts(spark: SparkSession, base_dir: str) -> DataFrame:
               .select(F.lit(name).alias("chart"), "rows", F.lit(f"{out}/{name}").alias("path"))
               for name in outputs]
     return reduce(DataFrame.unionByName, counts)
+
+
+def transfer_tables(spark: SparkSession, source: Store, target: Store, names: Sequence[str] = STORED_TABLES) -> DataFrame:
+    """Copy tables to another store, read them back there, and compare both sides day by day."""
+    reports = []
+    for name in names:
+        rows = source.read(spark, name)
+        target.append(rows, name)
+        compared = tables.compare_by_day(rows, target.read(spark, name).select(*rows.columns))
+        reports.append(compared.select(F.lit(name).alias("table"), *compared.columns))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def stored_table_transfer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the tick table and the statistics log to the store named in the session's settings.
+
+    ``spark.tidemark.transfer.source.format`` with ``.option.<name>`` and the same for ``target`` choose the
+    stores; without them the tables under ``base_dir`` go to ORC files in a new run folder.
+    """
+    source = Store("parquet", {"path": table_path(base_dir, "{table}")})
+    target = Store("orc", {"path": f"{run_dir(spark, 'transfer')}/{{table}}"})
+    return transfer_tables(spark, configured_store(spark, "spark.tidemark.transfer.source", source),
+                           configured_store(spark, "spark.tidemark.transfer.target", target))

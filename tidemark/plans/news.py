@@ -8,7 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import clean_tokens_sql
 from tidemark.operators import bars, features, news, sentiment
+from tidemark.sources.messages import read_labelled_news_csv
 from tidemark.sources.tables import is_directory, read_table, table_path
 from tidemark.sources.workspace import run_dir, shared_dir
 
@@ -47,6 +49,15 @@ def labelled_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return _corpus(spark, base_dir)
 
 
+def import_labelled_csv(spark: SparkSession, csv_path: str, base_dir: str, line_sep: str | None = None) -> DataFrame:
+    """Store a labelled news CSV as the corpus table of ``base_dir``, from which the sentiment model is trained.
+
+    Returns the training corpus: row_id, text and label of the records that have a label.
+    """
+    read_labelled_news_csv(spark, csv_path, line_sep=line_sep).write.parquet(table_path(base_dir, "labelled_news"))
+    return _corpus(spark, base_dir)
+
+
 def label_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment labels numbered in sorted order."""
     return features.label_encoding(_corpus(spark, base_dir))
@@ -64,16 +75,14 @@ def corpus_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 1,000 most frequent corpus terms."""
-    tokens = features.corpus_tokens(_corpus(spark, base_dir))
-    return features.vocabulary(features.term_frequencies(tokens))
+    return features.vocabulary(features.corpus_tokens(_corpus(spark, base_dir)))
 
 
 def tfidf_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unit-length smoothed TF-IDF weights of each corpus row over the vocabulary."""
     corpus = _corpus(spark, base_dir)
-    tf = features.term_frequencies(features.corpus_tokens(corpus))
-    n_docs = corpus.agg(F.count(F.lit(1))).scalar()
-    return features.tfidf_weights(tf, features.vocabulary(tf), n_docs)
+    terms = features.vocabulary(features.corpus_tokens(corpus)).orderBy("term_index").collect()
+    return features.tfidf_weights(corpus, terms, corpus.count())
 
 
 def train_sentiment_model(spark: SparkSession, base_dir: str, model_dir: str,
@@ -81,15 +90,16 @@ def train_sentiment_model(spark: SparkSession, base_dir: str, model_dir: str,
     """Fit the classifier on the training split, save it to ``model_dir`` with its
     label names, and return the test-split evaluation report."""
     corpus = _corpus(spark, base_dir)
-    split = features.stratified_split(corpus)
-    model = sentiment.fit_sentiment_model(corpus, split, trees=trees, max_depth=max_depth)
+    labels = [r["label"] for r in features.label_encoding(corpus).orderBy("label_index").collect()]
+    parts = features.with_split(corpus).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = sentiment.fit_sentiment_model(parts.where("split = 'train'"), labels, trees=trees, max_depth=max_depth)
+    finally:
+        parts.unpersist()
     sentiment.save_model(model, model_dir)
-    test = corpus.join(split.where(F.col("split") == "test").select("row_id"), "row_id")
-    labels = sentiment.model_labels(model)
-    indexed = test.withColumn("label_index", F.array_position(F.array(*[F.lit(x) for x in labels]),
-                                                              F.col("label")) - 1)
-    predictions = sentiment.predict(model, indexed)
-    return sentiment.evaluation_report(predictions, labels)
+    index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")) - 1
+    test = parts.where("split = 'test'").withColumn("label_index", index)
+    return sentiment.evaluation_report(sentiment.predict(model, test), labels)
 
 
 def sentiment_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,11 +125,13 @@ def trained_model(spark: SparkSession, base_dir: str,
     """The sentiment model fitted on the labelled corpus under ``base_dir``.
 
     Models are kept under the shared folder, keyed by the corpus files (name,
-    size, modification time) and the forest settings: scoring jobs load the
-    saved model, and a corpus that changed is trained again.
+    size, modification time) and all settings that shape the model: scoring jobs load the
+    saved model, and a corpus or a setting that changed is trained again.
     """
-    corpus_path = table_path(base_dir, "labelled_news")
-    key = hashlib.sha256(f"{_table_fingerprint(spark, corpus_path)}|{trees}|{max_depth}".encode()).hexdigest()[:20]
+    settings = (trees, max_depth, sentiment.FOREST_SEED, features.SPLIT_SEED, features.TEST_FRACTION,
+                features.VOCABULARY_SIZE, clean_tokens_sql("text"))
+    corpus = _table_fingerprint(spark, table_path(base_dir, "labelled_news"))
+    key = hashlib.sha256(f"{corpus}|{settings}".encode()).hexdigest()[:20]
     path = f"{shared_dir(spark)}/tidemark/models/sentiment-{key}"
     if not is_directory(spark, f"{path}/metadata"):
         staging = f"{run_dir(spark, 'sentiment-model')}/model"
@@ -146,6 +158,13 @@ def sentiment_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     return sentiment.sentiment_counts_by_symbol(news.related_symbols(scored))
 
 
+def news_price_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each scored article beside the price move of its related stocks in the following hour."""
+    latest = article_dedup(spark, base_dir).select("id", "datetime", "related", "summary")
+    scored = sentiment.score(trained_model(spark, base_dir), latest)
+    return news.price_impact(news.related_symbols(scored), read_table(spark, base_dir, "tick_history"))
+
+
 def daily_bar_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed daily bars, one per symbol and date; invalid records are quarantined."""
     out = run_dir(spark, "daily-bars")

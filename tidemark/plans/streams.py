@@ -20,10 +20,12 @@ from tidemark.sources.workspace import run_dir
 from tidemark.streaming import news as news_streams
 from tidemark.streaming import runner
 from tidemark.streaming import trades as trade_streams
+from tidemark.streaming.bars import bar_summary_sink
 
 TICK_TABLE_SCHEMA = ("msg_id bigint, position int, price double, symbol string, timestamp bigint, volume double, "
                      "trade_date date")
 STATS_SCHEMA = "symbol string, timestamp bigint, avg_price double, total_volume double, trade_count bigint"
+SYMBOL_STATS_SCHEMA = "symbol string, avg_price double, total_volume double, trade_count bigint"
 CANDLE_SCHEMA = ("symbol string, bucket_start bigint, open double, high double, low double, close double, "
                  "total_volume double, trade_count bigint")
 TOPIC_ALERT_SCHEMA = ("symbol string, previous_price double, current_price double, price_change_percent double, "
@@ -188,8 +190,7 @@ def symbol_trade_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
     runner.finish(runner.start(trade_streams.running_symbol_stats(trades), f"{folder}/checkpoint",
                                runner.batch_log_sink(f"{folder}/log"), output_mode="update"))
-    log = runner.read_parquet_or_empty(
-        spark, f"{folder}/log", "symbol string, avg_price double, total_volume double, trade_count bigint, batch_id int")
+    log = runner.read_parquet_or_empty(spark, f"{folder}/log", SYMBOL_STATS_SCHEMA + ", batch_id int")
     return runner.latest_rows(log, ["symbol"]).select("symbol", "avg_price", "total_volume", "trade_count")
 
 
@@ -216,3 +217,12 @@ def topic_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     runner.finish(runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=TOPIC_ORDER)))
     return runner.read_parquet_or_empty(spark, f"{folder}/alerts", TOPIC_ALERT_SCHEMA).select(
         "symbol", "previous_price", "current_price", "price_change_percent", "timestamp", "topic_partition", "msg_offset", "position")
+
+
+def bar_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean close, total volume and number of daily bars per symbol, kept current from the stream of bar records."""
+    folder = run_dir(spark, "bar-summary")
+    records = read_landed_stream(spark, base_dir, "bar_messages", schemas.TEXT_MESSAGE)
+    runner.finish(runner.start(records, f"{folder}/checkpoint", bar_summary_sink(folder)))
+    log = runner.read_parquet_or_empty(spark, f"{folder}/summary", SYMBOL_STATS_SCHEMA + ", batch_id int")
+    return runner.latest_rows(log, ["symbol"]).select("symbol", "avg_price", "total_volume", "trade_count")

@@ -103,8 +103,10 @@ def volume_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per symbol, how late price-move alerts arrive after their trades (for sizing watermarks)."""
-    arrivals = read_table(spark, base_dir, "trade_messages").select("msg_id", "received_at")
-    return alerts.alert_latency(price_move_alerts(spark, base_dir), arrivals)
+    arrival = ("msg_id", "received_at")
+    messages = read_table(spark, base_dir, "trade_messages").select(*arrival, "value")
+    changes = alerts.price_changes(ticks.parse_trades(messages, arrival), arrival=arrival)
+    return alerts.alert_latency(alerts.price_move_alerts(changes, arrival=arrival))
 
 
 def late_trade_share(spark: SparkSession, base_dir: str) -> DataFrame:

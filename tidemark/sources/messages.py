@@ -7,11 +7,12 @@ operators run on the batch table and on the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
+from tidemark.operators.sequence import sequence_numbers
 from tidemark.sources.tables import is_directory, table_path
 
 
@@ -77,19 +78,25 @@ def read_news_directory(spark: SparkSession, path: str,
 
 def read_labelled_news_csv(spark: SparkSession, path: str,
                            text_column: str = "Description",
-                           label_column: str = "Sentiment") -> DataFrame:
+                           label_column: str = "Sentiment",
+                           line_sep: str | None = None) -> DataFrame:
     """Load a labelled news CSV with a header; quoted fields may span lines.
 
-    ``row_id`` follows from a row's text, label and, for repeated rows, its
-    number among them, so it is the same however the file is read.
+    Columns are found by name. An empty field is null, and all other text is kept as it is. Name ``line_sep`` if
+    texts hold other line ends than the file's records; otherwise it is detected.
+
+    ``row_id`` has no value twice and follows from the rows alone: distinct rows are numbered in the
+    order of a hash, and the copies of a row come after all distinct rows, so no copy needs a window of its own.
     """
-    raw = (spark.read.option("header", "true").option("multiLine", "true")
-           .option("escape", '"').csv(path))
-    rows = raw.select(F.col(text_column).alias("description"), F.col(label_column).alias("sentiment"))
-    alike = Window.partitionBy("description", "sentiment").orderBy(F.lit(0))
-    return (rows.withColumn("_nth", F.row_number().over(alike))
-            .select(F.xxhash64(F.coalesce("description", F.lit("")), F.coalesce("sentiment", F.lit("")), "_nth").alias("row_id"),
-                    "description", "sentiment"))
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+    raw = (reader.option("lineSep", line_sep) if line_sep else reader).csv(path)
+    texts = raw.select(F.nullif(text_column, F.lit("")).alias("description"), F.nullif(label_column, F.lit("")).alias("sentiment"))
+    rows = texts.groupBy("description", "sentiment").agg(F.count(F.lit(1)).alias("_copies"))
+    hashed = rows.withColumn("_hash", F.xxhash64("description", "sentiment")).withColumn("_bucket", F.shiftright("_hash", 52))
+    numbered = sequence_numbers(hashed, [], "_bucket", ["_hash", "description", "sentiment"], "_number")
+    distinct = rows.agg(F.count(F.lit(1))).scalar()
+    return (numbered.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
+            .select((F.col("_number") + F.col("_copy") * distinct).alias("row_id"), "description", "sentiment"))
 
 
 def read_ticks_csv(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def export_documents(df: DataFrame, path: str, fmt: str = "json", options: dict | None = None) -> int:
+def export_documents(df: DataFrame, path: str, fmt: str = "json", options: dict | None = None,
+                     source: DataFrame | None = None) -> int:
     """Append one document per row to a collection and return how many were written.
 
-    Empty input writes nothing. The count is an observed metric of the write
+    Empty input writes nothing. If ``df`` is costly to compute, ``source`` can name
+    the table it comes from, which is empty whenever ``df`` is. The count is an observed metric of the write
     itself, so the table is scanned once. With ``fmt="mongodb"`` (and the
     connector on the classpath) ``options`` name the database and collection;
     the default writes JSON Lines files. A rerun appends a second copy.
     """
-    if df.isEmpty():
+    if (df if source is None else source).isEmpty():
         return 0
     observation = Observation("documents")
     observed = df.observe(observation, F.count(F.lit(1)).alias("documents"))

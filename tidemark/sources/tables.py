@@ -1,7 +1,10 @@
-"""Stored tables kept as one Parquet dataset per table under a base folder."""
+"""Stored tables: Parquet datasets under a base folder, or any store that Spark has a connector for."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +46,38 @@ def read_stored_ticks(spark: SparkSession, path: str, start_ms: int | None = Non
         last_day = F.to_date(F.timestamp_millis(F.lit(end_ms)))
         ticks = ticks.where((F.col("trade_date") <= last_day) & (F.col("timestamp") < end_ms))
     return ticks
+
+
+@dataclass(frozen=True)
+class Store:
+    """A place for tables: a Spark data source and its options, in which ``{table}`` stands for a table's name.
+
+    ``Store("parquet", {"path": "/data/market/{table}.parquet"})`` is a folder of Parquet tables;
+    ``Store("mongodb", {"database": "market", "collection": "{table}"})`` needs that connector on the classpath.
+    """
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def options_for(self, table: str) -> dict[str, str]:
+        return {name: value.replace("{table}", table) for name, value in self.options.items()}
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.format(self.format).options(**self.options_for(table)).load()
+
+    def append(self, df: DataFrame, table: str) -> None:
+        df.write.format(self.format).options(**self.options_for(table)).mode("append").save()
+
+    def batch_sink(self, table: str) -> Callable:
+        """Append each micro-batch of a stream. A batch replayed after a failure is appended again,
+        which changes nothing in stores that keep one row per key."""
+        return lambda writer: writer.foreachBatch(lambda batch, batch_id: self.append(batch, table))
+
+
+def configured_store(spark: SparkSession, prefix: str, default: Store) -> Store:
+    """The store that the session's settings ``<prefix>.format`` and ``<prefix>.option.<name>`` describe."""
+    fmt = spark.conf.get(f"{prefix}.format", None)
+    if fmt is None:
+        return default
+    start = f"{prefix}.option."
+    return Store(fmt, {name[len(start):]: value for name, value in spark.conf.getAll.items() if name.startswith(start)})
