@@ -24,10 +24,13 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the least id. Rows that share its id stay too."""
-    groups = simhash.simhash_groups(docs, shingle_words=3, max_bits=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    """One row of each group of near copies, the one with the least id. Ids may repeat: each row has a key of its own here."""
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.simhash_groups(keyed, id_col="_row", shingle_words=3, max_bits=3).select(F.col("_row").alias("of"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    first = (keyed.select("_row", order.alias("order")).join(groups, F.col("_row") == F.col("of"))
+             .groupBy("component_id").agg(F.min("order").alias("first")).select("first._row"))
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

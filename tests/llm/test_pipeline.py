@@ -28,3 +28,13 @@ def test_empty_table(spark):
     docs = spark.read.parquet(f"{base}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, base).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    rows = [(5, text, "a"), (5, text, "a"), (5, text + " more", "a"), (3, text, "b"), (3, text, "b"), (None, text, "a"),
+            (5, "another text of its own", "a"), (None, "no id", "a"), (None, "no id", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.distinct_texts(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[3], rows[6], rows[7]], key=str)
