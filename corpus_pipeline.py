@@ -18,8 +18,10 @@ from tidemark.operators.sizing import broadcast_if_small
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without any text that could be in one go."""
+    """Documents in a language; those without any text that could be in one go. If no document has a label, all with a letter stay."""
     learned = language.learn_languages(docs)
+    if not learned.languages:
+        return docs.where(language.letter_column(F.col("text")))
     return docs.where(language.language_column(learned, F.col("text")) != "und")
 
 

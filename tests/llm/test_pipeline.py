@@ -38,3 +38,8 @@ def test_one_row_of_each_group_stays(spark):
     kept = corpus_pipeline.distinct_texts(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[3], rows[6], rows[7]], key=str)
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "漢", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [1, 4]

@@ -167,3 +167,12 @@ def language_column(learned: LanguageFilter, text: Column) -> Column:
         return texts.map(lambda t: learned.predict((t or "").encode())[0])
 
     return predict(text)
+
+
+def letter_column(text: Column) -> Column:
+    """Whether a text has a letter."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: bool(LETTER.search(t or ""))).astype(bool)
+
+    return found(text)
