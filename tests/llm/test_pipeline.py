@@ -1,9 +1,12 @@
 """The corpus pipeline on the small shared tables and on odd rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.test_language import SYLLABLES, text_in
 from tests.support import data_dir
 
 
@@ -43,3 +46,12 @@ def test_one_row_of_each_group_stays(spark):
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "漢", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [1, 4]
+
+
+def test_only_texts_in_learned_languages_stay(spark):
+    rng = random.Random(3)
+    clean = [(i, text_in(code, rng), code if i % 4 else None) for i, code in enumerate([*SYLLABLES] * 60)]
+    noise = [(1000 + i, " ".join("".join(rng.choices("bdfghjlpqvwxyz", k=6)) for _ in range(60)), None) for i in range(20)]
+    other = [(2000, "Это предложение на другом языке. " * 10, None)]
+    docs = spark.createDataFrame(clean + noise + other + [(3000, "Ok", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [*range(len(clean)), 3000]

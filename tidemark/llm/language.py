@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import LETTER, stored, text_slices
+from tidemark.llm.common import LETTER, fold, stored, text_slices
 
 GRAM_BYTES = 5
 PROBES = 3
@@ -75,6 +75,12 @@ class LanguageFilter:
             n += len(found)
         return np.clip((total / max(n, 1) - self.chance) / (1 - self.chance), 0, 1)
 
+    def most_known(self, text: bytes) -> tuple[str, float]:
+        """The language, and the most that its share may be, as the n-grams of a short text say little; ``und`` and -1 without letters."""
+        language, share = self.predict(text)
+        n = len(b" ".join(text.translate(PLAIN).split())) + 1
+        return (language, share + (GRAM_BYTES / n) ** 0.5) if language != "und" else (language, -1.0)
+
     def predict(self, text: bytes) -> tuple[str, float]:
         """The language and its share; ``und`` and 0 for texts without letters."""
         if not self.languages or not LETTER.search(text.decode("utf-8", "replace")):
@@ -176,3 +182,33 @@ def letter_column(text: Column) -> Column:
         return texts.map(lambda t: bool(LETTER.search(t or ""))).astype(bool)
 
     return found(text)
+
+
+def least_shares(labelled: DataFrame, text_col: str = "text", language_col: str = "lang") -> dict[str, float]:
+    """For each language, half the share of known n-grams that 99 % of its texts reach.
+
+    It is measured on a fifth of the labelled texts, with a filter learned from the others. A language without texts
+    in that fifth has no level.
+    """
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("lang")).dropna()
+    held = fold(F.col("text")) == 0
+    learned = learn_languages(rows.where(~held))
+    if not learned.languages:
+        return {}
+
+    @F.pandas_udf("double")
+    def known(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: learned.most_known(t.encode())[1]).astype(float)
+
+    shares = rows.where(held).select("lang", known("text").alias("share")).where("share >= 0")
+    return {r.lang: r.least / 2 for r in shares.groupBy("lang").agg(F.percentile_approx("share", 0.01).alias("least")).collect()}
+
+
+def fluent_column(learned: LanguageFilter, least: dict[str, float], text: Column) -> Column:
+    """Whether a text may be in a learned language: it has a letter, and as many known n-grams as ``least`` asks of its language."""
+    @F.pandas_udf("boolean")
+    def fluent(texts: pd.Series) -> pd.Series:
+        found = [learned.most_known((t or "").encode()) for t in texts]
+        return pd.Series([share >= least.get(language, 0.0) for language, share in found], dtype=bool)
+
+    return fluent(text)
