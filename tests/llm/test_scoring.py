@@ -61,6 +61,25 @@ def test_probabilities_sum_to_one():
         assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_each_frequent_word_is_predicted_by_its_context(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "SINGLE", 5)
+    monkeypatch.setattr(scoring, "CLASS", 20)
+    monkeypatch.setattr(scoring, "FREQUENT", 81)
+    rng = random.Random(4)
+    pairs = [(f"a{i}x", f"b{i}x") for i in range(40)]  # equal last bytes and frequencies: only the words tell them apart
+    text = lambda: " ".join(w for _ in range(200) for w in rng.choice(pairs))
+    training = spark.createDataFrame([(i, f"rare{i} {text()}") for i in range(200)], "doc_id long, text string").repartition(2)
+    learned = scoring.learn_vocabulary(training)
+    assert len(learned.place) == 81 and np.diff(learned.begin).max() <= 20
+    docs = spark.createDataFrame([(1, " ".join(w for p in pairs for w in p)), (2, " ".join(w for (a, _), (_, b) in zip(pairs, pairs[1:]) for w in (a, b)))], "doc_id long, text string")
+    right, wrong = (r.score / r.n_tokens for r in sorted(scoring.score_texts(docs, training).collect(), key=lambda r: r.doc_id))
+    assert right > wrong + 0.1
+    table = np.random.default_rng(1).normal(0, 1, (82, 2 * scoring.WIDTH + 1)).astype(np.float32)
+    a, b = learned.begin[:2]
+    logs = scoring.Words(learned, table).log10(np.arange(a, b), np.full(b - a, 3), lambda some: np.ones((len(some), scoring.WIDTH), np.float32))
+    assert (10.0**logs).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     row = scoring.score_texts(docs, docs.limit(0)).first()
