@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import datetime
 
 import pytest
 
@@ -56,6 +57,20 @@ def test_topic_records_raise_alerts_in_their_own_order(spark):
     assert [(r.topic_partition, r.msg_offset, r.previous_price, r.current_price) for r in found] == [(1, 2, 100.0, 110.0)]
 
 
+def test_trade_jobs_follow_the_order_of_a_topic(spark, scratch):
+    value = lambda p: json.dumps({"data": [{"p": p, "s": "A", "t": 1, "v": 1.0}]}).encode()
+    kafka = "partition int, offset long, timestamp timestamp, value binary"
+    at = lambda second: datetime(2026, 3, 2, 10, 0, second)
+    batches = [  # made-up records with the columns of a Kafka source; the second batch has one older than the first batch's last
+        [(0, 8, at(3), value(120.0)), (1, 2, at(2), value(110.0)), (0, 7, at(1), value(100.0))], [(1, 3, at(2), value(121.0)), (0, 9, at(5), value(150.0))]]
+    for rows in batches:
+        spark.createDataFrame(rows, kafka).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        records = decode_payload(spark.readStream.schema(kafka).parquet(f"{scratch}/topic"))
+        streams.run_trade_pipeline(spark, records, f"{scratch}/out", arrival=alerts.TOPIC_ORDER)
+    found = spark.read.parquet(f"{scratch}/out/alerts").collect()
+    assert sorted((r.previous_price, r.current_price, r.topic_partition, r.msg_offset) for r in found) == [(100.0, 110.0, 1, 2), (110.0, 120.0, 0, 8), (121.0, 150.0, 0, 9)]
+
+
 def test_topic_stream_equals_batch(spark):
     base = data_dir("sf0.001")
     parsed = ticks.parse_trades(read_table(spark, base, "trade_messages"), alerts.TOPIC_ORDER)

@@ -9,10 +9,12 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
-from tidemark.operators.alerts import TOPIC_ORDER
+from tidemark.operators.alerts import MESSAGE_ORDER, TOPIC_ORDER
 from tidemark.operators.ticks import parse_trades
 from tidemark.plans.news import trained_model
 from tidemark.sources.messages import MAX_FILES_PER_TRIGGER, read_landed_stream
@@ -22,8 +24,8 @@ from tidemark.streaming import runner
 from tidemark.streaming import trades as trade_streams
 from tidemark.streaming.bars import bar_summary_sink
 
-TICK_TABLE_SCHEMA = ("msg_id bigint, position int, price double, symbol string, timestamp bigint, volume double, "
-                     "trade_date date")
+ARRIVAL_TYPES = {"msg_id": "bigint", "received_at": "timestamp", "topic_partition": "int", "msg_offset": "bigint"}
+TICK_TABLE_SCHEMA = "position int, price double, symbol string, timestamp bigint, volume double, trade_date date"
 STATS_SCHEMA = "symbol string, timestamp bigint, avg_price double, total_volume double, trade_count bigint"
 SYMBOL_STATS_SCHEMA = "symbol string, avg_price double, total_volume double, trade_count bigint"
 CANDLE_SCHEMA = ("symbol string, bucket_start bigint, open double, high double, low double, close double, "
@@ -44,49 +46,53 @@ def _news_messages(spark: SparkSession, base_dir: str, in_order: bool = False) -
     return read_landed_stream(spark, base_dir, "news_messages", schemas.TEXT_MESSAGE, None if in_order else MAX_FILES_PER_TRIGGER)
 
 
-def ingest_trades(spark: SparkSession, messages: DataFrame, folder: str, available_now: bool = True):
+def ingest_trades(spark: SparkSession, messages: DataFrame, folder: str, available_now: bool = True,
+                  arrival: Sequence[str] = MESSAGE_ORDER):
     """Append the ticks of a message stream to ``folder``/ticks (exactly once),
     partitioned by the UTC trade date so time-bounded reads prune files."""
-    return runner.start(trade_streams.stored_ticks(messages), f"{folder}/checkpoints/ticks",
+    return runner.start(trade_streams.stored_ticks(messages, arrival), f"{folder}/checkpoints/ticks",
                         runner.parquet_sink(f"{folder}/ticks", ["trade_date"]), available_now=available_now)
 
 
-def stored_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
+def stored_tick_stream(spark: SparkSession, folder: str, arrival: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """The stored tick table of ``folder`` read as a stream (through the sink's log)."""
-    return spark.readStream.schema(TICK_TABLE_SCHEMA).parquet(f"{folder}/ticks")
+    order = "".join(f"{c} {ARRIVAL_TYPES[c]}, " for c in arrival)
+    return spark.readStream.schema(order + TICK_TABLE_SCHEMA).parquet(f"{folder}/ticks")
 
 
-def feed_alerts_and_stats(spark: SparkSession, folder: str, available_now: bool = True):
+def feed_alerts_and_stats(spark: SparkSession, folder: str, available_now: bool = True,
+                          arrival: Sequence[str] = MESSAGE_ORDER):
     """Start the alert and statistics queries on the stored tick stream."""
-    stored = stored_tick_stream(spark, folder)
-    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder), available_now=available_now)
+    stored = stored_tick_stream(spark, folder, arrival)
+    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=arrival), available_now=available_now)
     stats = runner.start(trade_streams.running_trade_stats(stored), f"{folder}/checkpoints/stats",
                          runner.batch_log_sink(f"{folder}/stats_log"), output_mode="update",
                          available_now=available_now)
     return alerts, stats
 
 
-def run_trade_pipeline(spark: SparkSession, messages: DataFrame, folder: str) -> None:
+def run_trade_pipeline(spark: SparkSession, messages: DataFrame, folder: str, arrival: Sequence[str] = MESSAGE_ORDER) -> None:
     """Ticks, alerts and statistics from one parsed stream: the ingest writes the
     tick table once; alerts and statistics stream from it, so each message is
-    parsed once. Processes everything landed, then returns."""
-    runner.finish(ingest_trades(spark, messages, folder))
-    runner.finish(*feed_alerts_and_stats(spark, folder))
+    parsed once. Processes everything landed, then returns. Records of a topic
+    need ``arrival=TOPIC_ORDER``, as they have no landing id."""
+    runner.finish(ingest_trades(spark, messages, folder, arrival=arrival))
+    runner.finish(*feed_alerts_and_stats(spark, folder, arrival=arrival))
 
 
 def start_trade_jobs(spark: SparkSession, messages: DataFrame, folder: str,
-                     processing_time: str = "10 seconds") -> list:
+                     processing_time: str = "10 seconds", arrival: Sequence[str] = MESSAGE_ORDER) -> list:
     """Start ingest, alerts and statistics as long-running queries and return them.
 
     The alert and statistics queries follow the stored tick table as it
     grows; wait with ``spark.streams.awaitAnyTermination()`` so the failure of
-    any query stops the job.
+    any query stops the job. Records of a topic need ``arrival=TOPIC_ORDER``.
     """
-    ingest = runner.start(trade_streams.stored_ticks(messages), f"{folder}/checkpoints/ticks",
+    ingest = runner.start(trade_streams.stored_ticks(messages, arrival), f"{folder}/checkpoints/ticks",
                           runner.parquet_sink(f"{folder}/ticks", ["trade_date"]), available_now=False,
                           processing_time=processing_time, query_name="tick_ingest")
-    stored = stored_tick_stream(spark, folder)
-    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder), available_now=False,
+    stored = stored_tick_stream(spark, folder, arrival)
+    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=arrival), available_now=False,
                           processing_time=processing_time, query_name="price_alerts")
     stats = runner.start(trade_streams.running_trade_stats(stored), f"{folder}/checkpoints/stats",
                          runner.batch_log_sink(f"{folder}/stats_log"), output_mode="update",

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import stats, ticks
-from tidemark.operators.alerts import DEFAULT_THRESHOLD_PCT, MESSAGE_ORDER, price_changes, price_move_alerts
+from tidemark.operators.alerts import DEFAULT_THRESHOLD_PCT, MESSAGE_ORDER, TOPIC_ORDER, price_changes, price_move_alerts
 
 ALERT_SCHEMA = ("symbol string, previous_price double, current_price double, "
                 "price_change_percent double, timestamp bigint, msg_id bigint, position int")
 
 
-def trade_ticks(messages: DataFrame) -> DataFrame:
-    """Ticks of a message stream: msg_id, position, price, symbol, timestamp, volume."""
-    return ticks.parse_trades(messages.select("msg_id", "value"))
+def trade_ticks(messages: DataFrame, arrival: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
+    """Ticks of a message stream: the arrival columns, position, price, symbol, timestamp, volume."""
+    return ticks.parse_trades(messages.select(*arrival, "value"), arrival)
 
 
 def trade_time(timestamp: Column) -> Column:
@@ -25,10 +25,10 @@ def trade_time(timestamp: Column) -> Column:
     return F.when(timestamp.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(timestamp))
 
 
-def stored_ticks(messages: DataFrame) -> DataFrame:
+def stored_ticks(messages: DataFrame, arrival: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """Ticks of a message stream plus ``trade_date`` (UTC date of the trade
     time), the partition column of the stored tick table."""
-    trades = trade_ticks(messages)
+    trades = trade_ticks(messages, arrival)
     return trades.withColumn("trade_date", F.to_date(trade_time(F.col("timestamp"))))
 
 
@@ -74,8 +74,9 @@ def price_alert_sink(folder: str, threshold_pct: float = DEFAULT_THRESHOLD_PCT,
     A batch is handled as the batch job handles a table, after one row per symbol with its last price so
     far; a hot symbol is split across tasks there. Alerts go to ``alerts/batch_id=N`` and last prices to
     ``last_prices/batch_id=N`` under ``folder``. A replayed batch starts from the prices of the batch before it and
-    replaces what it wrote. From batch to batch, messages must come in the order of their
-    ``arrival`` columns; within a batch any order will do.
+    replaces what it wrote. From batch to batch, landed messages must come in the order of their
+    ``arrival`` columns; within a batch any order will do. The partitions of a topic are not read in step, so
+    its records may be older than those of the batch before; they then count as arriving after it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         trades = batch.select(*arrival, "position", "symbol", "timestamp", "price")
@@ -83,7 +84,11 @@ def price_alert_sink(folder: str, threshold_pct: float = DEFAULT_THRESHOLD_PCT,
         if batch_id:
             carried = batch.sparkSession.read.schema(trades.schema).parquet(f"{folder}/last_prices/batch_id={batch_id - 1}")
             newest, oldest = carried.agg(F.max(place)).first()[0], trades.agg(F.min(place)).first()[0]
-            if newest is not None and oldest is not None and oldest < newest:
+            late = newest is not None and oldest is not None and oldest < newest
+            if late and tuple(arrival) == TOPIC_ORDER:
+                first = F.least("received_at", F.lit(oldest.received_at))
+                carried = carried.withColumns({"received_at": first, "topic_partition": F.lit(-1)}).select(*trades.columns)
+            elif late:
                 raise ValueError(f"{oldest} came in a later batch than {newest}, which has set a last price; "
                                  "land messages in the order of their arrival")
             trades = carried.unionByName(trades)
