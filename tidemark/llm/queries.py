@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import extraction, language, minhash, mixing, overlaps, repeats, scoring, simhash, token_files, toxicity
+from tidemark.llm import extraction, language, minhash, mixing, overlaps, pieces, repeats, scoring, simhash, token_files, toxicity
 from tidemark.llm.common import fold, read_documents
 
 
@@ -86,3 +86,11 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = extraction.extract_texts(spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and checksum of each document's SentencePiece ids, and the checksum of the text that they decode to."""
+    model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read_documents(spark, base_dir), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
