@@ -12,9 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import LETTER, fold, stored, text_slices
@@ -166,22 +165,11 @@ def identify_languages(docs: DataFrame, learned: LanguageFilter, id_col: str = "
     return rows.mapInArrow(run, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def language_column(learned: LanguageFilter, text: Column) -> Column:
-    """The language of a text as a column, for filters that keep all other columns. Nulls and ties as above."""
-    @F.pandas_udf("string")
-    def predict(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: learned.predict((t or "").encode())[0])
-
-    return predict(text)
-
-
-def letter_column(text: Column) -> Column:
-    """Whether a text has a letter."""
-    @F.pandas_udf("boolean")
-    def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: bool(LETTER.search(t or ""))).astype(bool)
-
-    return found(text)
+def _known_shares(batches: Iterator[pa.RecordBatch], learned: LanguageFilter) -> Iterator[tuple[pa.RecordBatch, list[tuple[str, float]]]]:
+    """Slices of the batches, each with the language of its texts and the most that its share may be."""
+    for batch in batches:
+        for part, texts in text_slices(batch, "text"):
+            yield part, [learned.most_known(text) for text in texts]
 
 
 def least_shares(labelled: DataFrame, text_col: str = "text", language_col: str = "lang") -> dict[str, float]:
@@ -195,20 +183,30 @@ def least_shares(labelled: DataFrame, text_col: str = "text", language_col: str
     learned = learn_languages(rows.where(~held))
     if not learned.languages:
         return {}
+    shared = labelled.sparkSession.sparkContext.broadcast(learned)
 
-    @F.pandas_udf("double")
-    def known(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: learned.most_known(t.encode())[1]).astype(float)
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in _known_shares(batches, shared.value):
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.array([share for _, share in found], pa.float64())], ["lang", "share"])
 
-    shares = rows.where(held).select("lang", known("text").alias("share")).where("share >= 0")
+    shares = rows.where(held).mapInArrow(known, "lang string, share double").where("share >= 0")
     return {r.lang: r.least / 2 for r in shares.groupBy("lang").agg(F.percentile_approx("share", 0.01).alias("least")).collect()}
 
 
-def fluent_column(learned: LanguageFilter, least: dict[str, float], text: Column) -> Column:
-    """Whether a text may be in a learned language: it has a letter, and as many known n-grams as ``least`` asks of its language."""
-    @F.pandas_udf("boolean")
-    def fluent(texts: pd.Series) -> pd.Series:
-        found = [learned.most_known((t or "").encode()) for t in texts]
-        return pd.Series([share >= least.get(language, 0.0) for language, share in found], dtype=bool)
+def in_learned_language(docs: DataFrame, learned: LanguageFilter, least: dict[str, float]) -> DataFrame:
+    """The rows whose ``text`` may be in a learned language: it has a letter, and as many known n-grams as ``least`` asks of its language.
+
+    If no language was learned, every text with a letter stays.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(learned)
+
+    def fluent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in _known_shares(batches, shared.value):
+            yield part.filter(pa.array([share >= least.get(language, 0.0) for language, share in found], pa.bool_()))
+
+    def with_letter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_slices(batch, "text"):
+                yield part.filter(pa.array([bool(LETTER.search(text.decode("utf-8", "replace"))) for text in texts], pa.bool_()))
 
-    return fluent(text)
+    return docs.mapInArrow(fluent if learned.languages else with_letter, docs.schema)
