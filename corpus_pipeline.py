@@ -20,9 +20,7 @@ from tidemark.operators.sizing import broadcast_if_small
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in. If no document has a label, all with a letter stay."""
     learned = language.learn_languages(docs)
-    if not learned.languages:
-        return docs.where(language.letter_column(F.col("text")))
-    return docs.where(language.fluent_column(learned, language.least_shares(docs), F.col("text")))
+    return language.in_learned_language(docs, learned, language.least_shares(docs) if learned.languages else {})
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
