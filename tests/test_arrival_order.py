@@ -11,6 +11,7 @@ from tests.test_streaming import land, message_stream, sorted_rows
 from tidemark import schemas
 from tidemark.operators import alerts, news, stats, ticks
 from tidemark.plans import streams, trades
+from tidemark.sources.batchlog import BatchLog
 from tidemark.sources.messages import decode_payload, read_labelled_news_csv
 from tidemark.sources.tables import read_table
 from tidemark.streaming import runner
@@ -57,18 +58,23 @@ def test_topic_records_raise_alerts_in_their_own_order(spark):
     assert [(r.topic_partition, r.msg_offset, r.previous_price, r.current_price) for r in found] == [(1, 2, 100.0, 110.0)]
 
 
-def test_trade_jobs_follow_the_order_of_a_topic(spark, scratch):
+@pytest.mark.parametrize("borders", [[5], [1, 2, 5], [3, 4, 5], [2, 5]])
+def test_alerts_of_a_topic_do_not_depend_on_batch_borders(spark, scratch, borders):
+    """The partitions are read out of step, and the jobs stop and start again between the batches."""
     value = lambda p: json.dumps({"data": [{"p": p, "s": "A", "t": 1, "v": 1.0}]}).encode()
     kafka = "partition int, offset long, timestamp timestamp, value binary"
     at = lambda second: datetime(2026, 3, 2, 10, 0, second)
-    batches = [  # made-up records with the columns of a Kafka source; the second batch has one older than the first batch's last
-        [(0, 8, at(3), value(120.0)), (1, 2, at(2), value(110.0)), (0, 7, at(1), value(100.0))], [(1, 3, at(2), value(121.0)), (0, 9, at(5), value(150.0))]]
-    for rows in batches:
-        spark.createDataFrame(rows, kafka).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
-        records = decode_payload(spark.readStream.schema(kafka).parquet(f"{scratch}/topic"))
-        streams.run_trade_pipeline(spark, records, f"{scratch}/out", arrival=alerts.TOPIC_ORDER)
-    found = spark.read.parquet(f"{scratch}/out/alerts").collect()
-    assert sorted((r.previous_price, r.current_price, r.topic_partition, r.msg_offset) for r in found) == [(100.0, 110.0, 1, 2), (110.0, 120.0, 0, 8), (121.0, 150.0, 0, 9)]
+    records = [  # made-up records with the columns of a Kafka source; partition 1 lags behind
+        (0, 7, at(1), value(100.0)), (0, 8, at(3), value(120.0)), (1, 2, at(2), value(110.0)), (0, 9, at(5), value(150.0)), (1, 3, at(4), value(121.0))]
+    start = 0
+    for end in borders:
+        spark.createDataFrame(records[start:end], kafka).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = decode_payload(spark.readStream.schema(kafka).parquet(f"{scratch}/topic"))
+        streams.run_trade_pipeline(spark, stream, f"{scratch}/out", arrival=alerts.TOPIC_ORDER, partitions=2)
+        start = end
+    found = trade_streams.price_alerts(spark, f"{scratch}/out", arrival=alerts.TOPIC_ORDER).collect()
+    assert sorted((r.previous_price, r.current_price, r.topic_partition, r.msg_offset) for r in found) == [
+        (100.0, 110.0, 1, 2), (110.0, 120.0, 0, 8), (121.0, 150.0, 0, 9)]
 
 
 def test_topic_stream_equals_batch(spark):
@@ -97,6 +103,36 @@ def test_compacted_log_gives_the_same_current_rows(spark):
     assert sorted_rows(compacted, ["symbol", "timestamp", "trade_count"]) == sorted_rows(trades.latest_trade_stats(spark, base), ["symbol", "timestamp", "trade_count"])
 
 
+def test_batches_go_on_after_a_compaction(spark, scratch):
+    rows = "symbol string, timestamp long, avg_price double, total_volume double, trade_count long"
+    spark.createDataFrame([(4, "A", 1, 1.0, 1.0, 1), (5, "A", 1, 2.0, 2.0, 2), (5, "B", 1, 5.0, 1.0, 1)], f"batch_id long, {rows}").write.parquet(f"{scratch}/stats_updates.parquet")
+    trades.stats_log_compaction(spark, scratch)
+    log = BatchLog(spark, f"{scratch}/log", rows)
+    log.adopt(f"{scratch}/stats_updates.parquet", up_to=5)
+    latest = lambda: sorted_rows(stats.latest_by_key(log.read(), ["symbol", "timestamp"], "batch_id"), ["symbol", "batch_id", "trade_count"])
+    merge = lambda found: stats.latest_by_key(found, ["symbol", "timestamp"], "batch_id")
+    log.rewrite(merge)
+    assert log.read().count() == 2 and latest() == [("A", 5, 2), ("B", 5, 1)]
+
+    land(spark, spark.createDataFrame([(0, "B", 1, 6.0, 2.0, 2), (1, "C", 1, 1.0, 1.0, 1)], f"msg_id long, {rows}"), f"{scratch}/in", 0, 1, "a")
+    land(spark, spark.createDataFrame([(0, "B", 1, 6.0, 2.0, 2), (1, "C", 1, 1.0, 1.0, 1)], f"msg_id long, {rows}"), f"{scratch}/in", 1, 2, "b")
+    stream = spark.readStream.schema(f"msg_id long, {rows}").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in").drop("msg_id")
+    runner.finish(runner.start(stream, f"{scratch}/cp", runner.batch_log_sink(f"{scratch}/log")))
+    want = [("A", 5, 2), ("B", 6, 2), ("C", 7, 1)]
+    assert latest() == want
+
+    def stopped(found):
+        raise RuntimeError("stopped halfway")
+    with pytest.raises(RuntimeError):
+        log.rewrite(stopped)
+    assert latest() == want
+    log.rewrite(merge)
+    log.rewrite(merge)
+    assert latest() == want and log.read().count() == 3
+    log.write(spark.createDataFrame([("C", 1, 1.0, 1.0, 1)], rows), 1)  # the last batch again, as after a crash
+    assert latest() == want
+
+
 def test_csv_rows_have_stable_ids(spark, scratch):
     with open(f"{scratch}/news.csv", "w", encoding="utf-8") as f:
         f.write('Other,Sentiment,Description\n1,positive,"Up, ""very""\nmuch"\n2,negative,NA\n3,negative,NA\n4,neutral,\n')

@@ -52,11 +52,12 @@ def test_trade_pipeline_survives_restart(spark, scratch):
     batch_alerts = alerts.price_move_alerts(alerts.price_changes(batch_trades))
     assert sorted_rows(spark.read.parquet(f"{out}/alerts"), alert_cols) == sorted_rows(batch_alerts, alert_cols)
 
-    log = spark.read.parquet(f"{out}/stats_log")
-    assert log.select("batch_id").distinct().count() >= 2
+    assert spark.read.parquet(f"{out}/stats_log").select("batch_id").distinct().count() >= 2
     stat_cols = ["symbol", "timestamp", "avg_price", "total_volume", "trade_count"]
-    current = runner.latest_rows(log, ["symbol", "timestamp"])
-    assert sorted_rows(current, stat_cols) == sorted_rows(stats.trade_stats(batch_trades), stat_cols)
+    want = sorted_rows(stats.trade_stats(batch_trades), stat_cols)
+    assert sorted_rows(trade_streams.current_stats(spark, f"{out}/stats_log"), stat_cols) == want
+    trade_streams.compact_stats(spark, f"{out}/stats_log")
+    assert sorted_rows(trade_streams.current_stats(spark, f"{out}/stats_log"), stat_cols) == want
 
 
 def test_news_streams_survive_restart(spark, scratch):

@@ -29,6 +29,31 @@ def trade_stats(ticks: DataFrame, keys: Sequence[str] = ("symbol", "timestamp"))
     )
 
 
+#: Partial statistics: exact sums and counts, which can be added up in any order.
+PARTIAL_STATS = "price_sum decimal(38,18), prices bigint, volume_sum decimal(38,18), volumes bigint, trade_count bigint"
+
+
+def partial_stats(ticks: DataFrame, keys: Sequence[str] = ("symbol", "timestamp")) -> DataFrame:
+    """The sums and counts behind ``trade_stats``, of some of the trades."""
+    return ticks.groupBy(*keys).agg(
+        F.sum(exact("price")).cast("decimal(38,18)").alias("price_sum"), F.count(exact("price")).alias("prices"),
+        F.sum(exact("volume")).cast("decimal(38,18)").alias("volume_sum"), F.count(exact("volume")).alias("volumes"),
+        F.count("symbol").alias("trade_count"))
+
+
+def added_stats(partial: DataFrame, keys: Sequence[str] = ("symbol", "timestamp")) -> DataFrame:
+    """Partial statistics of one group added up to one row."""
+    names = [field.split()[0] for field in PARTIAL_STATS.split(", ")]
+    return partial.groupBy(*keys).agg(*[F.sum(c).cast(partial.schema[c].dataType).alias(c) for c in names])
+
+
+def finished_stats(partial: DataFrame, keys: Sequence[str] = ("symbol", "timestamp")) -> DataFrame:
+    """``trade_stats`` from partial statistics."""
+    mean = F.when(F.col("prices") > 0, F.round(F.col("price_sum") / F.col("prices"), 2).cast("double"))
+    total = F.when(F.col("volumes") > 0, F.round("volume_sum", 5).cast("double"))
+    return added_stats(partial, keys).select(*keys, mean.alias("avg_price"), total.alias("total_volume"), "trade_count")
+
+
 def symbol_summary(ticks: DataFrame) -> DataFrame:
     """The trade statistics per symbol over the whole tick table."""
     return trade_stats(ticks, ["symbol"])

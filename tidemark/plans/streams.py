@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 from tidemark.operators.alerts import MESSAGE_ORDER, TOPIC_ORDER
+from tidemark.operators.stats import with_hour_bucket
 from tidemark.operators.ticks import parse_trades
 from tidemark.plans.news import trained_model
 from tidemark.sources.messages import MAX_FILES_PER_TRIGGER, read_landed_stream
+from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import run_dir
 from tidemark.streaming import news as news_streams
 from tidemark.streaming import runner
@@ -30,9 +32,6 @@ STATS_SCHEMA = "symbol string, timestamp bigint, avg_price double, total_volume
 SYMBOL_STATS_SCHEMA = "symbol string, avg_price double, total_volume double, trade_count bigint"
 CANDLE_SCHEMA = ("symbol string, bucket_start bigint, open double, high double, low double, close double, "
                  "total_volume double, trade_count bigint")
-TOPIC_ALERT_SCHEMA = ("symbol string, previous_price double, current_price double, price_change_percent double, "
-                      "timestamp bigint, topic_partition int, msg_offset bigint, position int")
-HOURLY_SCHEMA = "symbol string, bucket_start bigint, avg_price double, total_volume double, trade_count bigint"
 ARTICLE_TABLE_SCHEMA = ("msg_id bigint, category string, datetime bigint, headline string, id bigint, "
                         "image string, related string, source string, summary string, url string")
 
@@ -61,41 +60,40 @@ def stored_tick_stream(spark: SparkSession, folder: str, arrival: Sequence[str]
 
 
 def feed_alerts_and_stats(spark: SparkSession, folder: str, available_now: bool = True,
-                          arrival: Sequence[str] = MESSAGE_ORDER):
+                          arrival: Sequence[str] = MESSAGE_ORDER, partitions: int | None = None):
     """Start the alert and statistics queries on the stored tick stream."""
     stored = stored_tick_stream(spark, folder, arrival)
-    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=arrival), available_now=available_now)
-    stats = runner.start(trade_streams.running_trade_stats(stored), f"{folder}/checkpoints/stats",
-                         runner.batch_log_sink(f"{folder}/stats_log"), output_mode="update",
-                         available_now=available_now)
+    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=arrival, partitions=partitions),
+                          available_now=available_now)
+    stats = runner.start(stored, f"{folder}/checkpoints/stats", trade_streams.stats_sink(f"{folder}/stats_log"), available_now=available_now)
     return alerts, stats
 
 
-def run_trade_pipeline(spark: SparkSession, messages: DataFrame, folder: str, arrival: Sequence[str] = MESSAGE_ORDER) -> None:
+def run_trade_pipeline(spark: SparkSession, messages: DataFrame, folder: str, arrival: Sequence[str] = MESSAGE_ORDER,
+                       partitions: int | None = None) -> None:
     """Ticks, alerts and statistics from one parsed stream: the ingest writes the
     tick table once; alerts and statistics stream from it, so each message is
     parsed once. Processes everything landed, then returns. Records of a topic
-    need ``arrival=TOPIC_ORDER``, as they have no landing id."""
+    need ``arrival=TOPIC_ORDER``, as they have no landing id, and the number of the topic's ``partitions``."""
     runner.finish(ingest_trades(spark, messages, folder, arrival=arrival))
-    runner.finish(*feed_alerts_and_stats(spark, folder, arrival=arrival))
+    runner.finish(*feed_alerts_and_stats(spark, folder, arrival=arrival, partitions=partitions))
 
 
 def start_trade_jobs(spark: SparkSession, messages: DataFrame, folder: str,
-                     processing_time: str = "10 seconds", arrival: Sequence[str] = MESSAGE_ORDER) -> list:
+                     processing_time: str = "10 seconds", arrival: Sequence[str] = MESSAGE_ORDER, partitions: int | None = None) -> list:
     """Start ingest, alerts and statistics as long-running queries and return them.
 
     The alert and statistics queries follow the stored tick table as it
     grows; wait with ``spark.streams.awaitAnyTermination()`` so the failure of
-    any query stops the job. Records of a topic need ``arrival=TOPIC_ORDER``.
+    any query stops the job. Records of a topic need ``arrival=TOPIC_ORDER`` and the number of its ``partitions``.
     """
     ingest = runner.start(trade_streams.stored_ticks(messages, arrival), f"{folder}/checkpoints/ticks",
                           runner.parquet_sink(f"{folder}/ticks", ["trade_date"]), available_now=False,
                           processing_time=processing_time, query_name="tick_ingest")
     stored = stored_tick_stream(spark, folder, arrival)
-    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=arrival), available_now=False,
-                          processing_time=processing_time, query_name="price_alerts")
-    stats = runner.start(trade_streams.running_trade_stats(stored), f"{folder}/checkpoints/stats",
-                         runner.batch_log_sink(f"{folder}/stats_log"), output_mode="update",
+    alerts = runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=arrival, partitions=partitions),
+                          available_now=False, processing_time=processing_time, query_name="price_alerts")
+    stats = runner.start(stored, f"{folder}/checkpoints/stats", trade_streams.stats_sink(f"{folder}/stats_log"),
                          available_now=False, processing_time=processing_time, query_name="trade_stats")
     return [ingest, alerts, stats]
 
@@ -112,11 +110,8 @@ def trade_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-symbol, per-millisecond statistics; returns the current value per group."""
     folder = run_dir(spark, "trade-stats")
     trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
-    runner.finish(runner.start(trade_streams.running_trade_stats(trades), f"{folder}/checkpoint",
-                               runner.batch_log_sink(f"{folder}/log"), output_mode="update"))
-    log = runner.read_parquet_or_empty(spark, f"{folder}/log", STATS_SCHEMA + ", batch_id int")
-    return runner.latest_rows(log, ["symbol", "timestamp"]).select(
-        "symbol", "timestamp", "avg_price", "total_volume", "trade_count")
+    runner.finish(runner.start(trades, f"{folder}/checkpoint", trade_streams.stats_sink(f"{folder}/log")))
+    return trade_streams.current_stats(spark, f"{folder}/log")
 
 
 def trade_stats_stream_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,18 +130,16 @@ def price_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "price-alerts")
     trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir, in_order=True))
     runner.finish(runner.start(trades, f"{folder}/checkpoint", trade_streams.price_alert_sink(folder)))
-    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", trade_streams.ALERT_SCHEMA).select(*schemas.ALERT_COLUMNS)
+    return trade_streams.price_alerts(spark, folder).select(*schemas.ALERT_COLUMNS)
 
 
 def volume_trend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly per-symbol statistics kept current from the trade stream, late trades included."""
     folder = run_dir(spark, "hourly-stats")
     trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
-    runner.finish(runner.start(trade_streams.running_hourly_stats(trades), f"{folder}/checkpoint",
-                               runner.batch_log_sink(f"{folder}/log"), output_mode="update"))
-    log = runner.read_parquet_or_empty(spark, f"{folder}/log", HOURLY_SCHEMA + ", batch_id int")
-    return runner.latest_rows(log, ["symbol", "bucket_start"]).select(
-        "symbol", "bucket_start", "avg_price", "total_volume", "trade_count")
+    hourly = with_hour_bucket(trades.where("symbol IS NOT NULL AND timestamp IS NOT NULL"))
+    runner.finish(runner.start(hourly, f"{folder}/checkpoint", trade_streams.stats_sink(f"{folder}/log", ["symbol", "bucket_start"])))
+    return trade_streams.current_stats(spark, f"{folder}/log", "symbol string, bucket_start bigint")
 
 
 def news_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,26 +171,22 @@ def stored_tick_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-move alerts of the ingest job, computed from the stored tick table as a stream."""
     folder = run_dir(spark, "trade-pipeline")
     run_trade_pipeline(spark, _trade_messages(spark, base_dir), folder)
-    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", trade_streams.ALERT_SCHEMA).select(*schemas.ALERT_COLUMNS)
+    return trade_streams.price_alerts(spark, folder).select(*schemas.ALERT_COLUMNS)
 
 
 def stored_tick_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current per-symbol, per-millisecond statistics of the ingest job, from the stored tick stream."""
     folder = run_dir(spark, "trade-pipeline")
     run_trade_pipeline(spark, _trade_messages(spark, base_dir), folder)
-    log = runner.read_parquet_or_empty(spark, f"{folder}/stats_log", STATS_SCHEMA + ", batch_id int")
-    return runner.latest_rows(log, ["symbol", "timestamp"]).select(
-        "symbol", "timestamp", "avg_price", "total_volume", "trade_count")
+    return trade_streams.current_stats(spark, f"{folder}/stats_log")
 
 
 def symbol_trade_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running per-symbol statistics over the trade message stream (update mode)."""
+    """Running per-symbol statistics over the trade message stream."""
     folder = run_dir(spark, "symbol-stats")
     trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
-    runner.finish(runner.start(trade_streams.running_symbol_stats(trades), f"{folder}/checkpoint",
-                               runner.batch_log_sink(f"{folder}/log"), output_mode="update"))
-    log = runner.read_parquet_or_empty(spark, f"{folder}/log", SYMBOL_STATS_SCHEMA + ", batch_id int")
-    return runner.latest_rows(log, ["symbol"]).select("symbol", "avg_price", "total_volume", "trade_count")
+    runner.finish(runner.start(trades, f"{folder}/checkpoint", trade_streams.stats_sink(f"{folder}/log", ["symbol"])))
+    return trade_streams.current_stats(spark, f"{folder}/log", "symbol string")
 
 
 def price_candle_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,15 +202,16 @@ def price_candle_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-move alerts from topic records, ordered by arrival time, partition and offset.
 
-    The ticks are stored with these columns first; alerts follow from the stored ticks.
+    The ticks are stored with these columns first; alerts follow from the stored ticks. Partitions may be read out of step.
     """
     folder = run_dir(spark, "topic-alerts")
-    records = _trade_messages(spark, base_dir, in_order=True).select(*TOPIC_ORDER, "value")
+    records = _trade_messages(spark, base_dir).select(*TOPIC_ORDER, "value")
+    partitions = read_table(spark, base_dir, "trade_messages").select("topic_partition").distinct().count()
     trades = parse_trades(records, TOPIC_ORDER)
     runner.finish(runner.start(trades, f"{folder}/checkpoints/ticks", runner.parquet_sink(f"{folder}/ticks")))
     stored = spark.readStream.schema(trades.schema).parquet(f"{folder}/ticks")
-    runner.finish(runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=TOPIC_ORDER)))
-    return runner.read_parquet_or_empty(spark, f"{folder}/alerts", TOPIC_ALERT_SCHEMA).select(
+    runner.finish(runner.start(stored, f"{folder}/checkpoints/alerts", trade_streams.price_alert_sink(folder, arrival=TOPIC_ORDER, partitions=partitions)))
+    return trade_streams.price_alerts(spark, folder, arrival=TOPIC_ORDER).select(
         "symbol", "previous_price", "current_price", "price_change_percent", "timestamp", "topic_partition", "msg_offset", "position")
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import alerts, stats, ticks
-from tidemark.sources.tables import read_table
+from tidemark.sources.batchlog import NO_BATCH, BatchLog
+from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.workspace import run_dir
 
 
@@ -118,10 +120,12 @@ def late_trade_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def stats_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the statistics log as its current rows, one per group, and return the log as read back.
 
-    The rewrite goes to a new folder and keeps the log's columns, so the old log stays whole until readers and the
-    statistics stream are pointed at the new one, and later batches still replace compacted rows.
+    The stored table becomes the start of a log to which streams can add batches at any time. Their numbers go on from the
+    table's, so that their rows replace older ones.
     """
-    log = read_table(spark, base_dir, "stats_updates")
-    path = f"{run_dir(spark, 'stats-log')}/log"
-    stats.latest_by_key(log, ["symbol", "timestamp"], "batch_id").select(*log.columns).write.parquet(path)
-    return spark.read.parquet(path)
+    keys = ["symbol", "timestamp"]
+    stored = read_table(spark, base_dir, "stats_updates")
+    log = BatchLog(spark, f"{run_dir(spark, 'stats-log')}/log", "symbol string, timestamp bigint, avg_price double, total_volume double, trade_count bigint")
+    log.adopt(table_path(base_dir, "stats_updates"), up_to=stored.agg(F.coalesce(F.max("batch_id"), F.lit(NO_BATCH))).first()[0])
+    log.rewrite(lambda rows: stats.latest_by_key(rows, keys, "batch_id"))
+    return log.read().select(*stored.columns)

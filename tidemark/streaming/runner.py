@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.sources.batchlog import BatchLog
+
 
 def start(df: DataFrame, checkpoint: str, sink: Callable, output_mode: str = "append",
           available_now: bool = True, processing_time: str | None = None,
@@ -38,9 +40,10 @@ def parquet_sink(path: str, partition_by: list[str] | None = None) -> Callable:
 def batch_log_sink(path: str) -> Callable:
     """Write each micro-batch (e.g. the changed groups of an update-mode
     aggregate) to its own ``batch_id=N`` folder, replacing it if the batch is
-    replayed after a failure, so the log is idempotent."""
+    replayed after a failure, so the log is idempotent. A log that was begun
+    with older rows, or rewritten, goes on after them."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        BatchLog(batch.sparkSession, path, batch.schema.toDDL()).write(batch, batch_id)
 
     def configure(writer):
         return writer.foreachBatch(write_batch)
