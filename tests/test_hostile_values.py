@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import distributions, news, stats, ticks
@@ -49,3 +50,19 @@ def test_documents_keep_null_fields(spark, scratch):
     df = spark.createDataFrame([("A", 1, None)], "symbol string, timestamp long, price double")
     assert export_documents(df, f"{scratch}/out") == 1
     assert json.loads(spark.read.text(f"{scratch}/out").first()[0]) == {"symbol": "A", "timestamp": 1, "price": None}
+
+
+@pytest.mark.parametrize("after", ["] junk", ", junk", "} junk", ',{"id":3}', ',{"id":3}] junk', '],"x":[0', ',"x":1', "}]", " 5"])
+def test_text_after_a_value_makes_it_invalid(spark, after):
+    """Made-up messages with something after their end, whatever it starts with."""
+    trade = '{"data":[{"p":1.0,"s":"A","t":1,"v":1.0}]}'
+    df = spark.createDataFrame([(1, '{"id":2}' + after), (2, '[{"id":2}]' + after), (3, trade + after)], "msg_id long, value string")
+    assert [r.id for r in news.parse_articles(df).collect()] == [None] * 3
+    assert news.split_news_responses(df).isEmpty() and ticks.parse_trades(df).isEmpty()
+    assert {r.outcome: r.messages for r in ticks.audit_trade_messages(df).collect()} == {"null": 0, "unparsable": 3, "no_trades": 0, "trades": 0}
+
+
+def test_only_objects_of_a_poll_are_articles(spark):
+    polls = ['[{"id":1},5,null,"text","{\\"id\\":9}",[{"id":8}],{"id":2}] ', '[{"id":3},{"id":4}]', "[]", '"{\\"id\\":7}"']
+    df = spark.createDataFrame(list(enumerate(polls)), "msg_id long, value string")
+    assert sorted((r.msg_id, r.position, r.id) for r in news.split_news_responses(df).collect()) == [(0, 1, 1), (0, 7, 2), (1, 1, 3), (1, 2, 4)]

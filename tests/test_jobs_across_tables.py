@@ -1,16 +1,18 @@
 """Transfers between stores, corpus import from CSV, bar summaries by stream, and price impact of news."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from tests.test_streaming import land, message_stream, sorted_rows
 from tidemark import schemas
 from tidemark.operators import alerts, bars, news, stats, tables
-from tidemark.plans import exploration
+from tidemark.plans import exploration, streams
 from tidemark.plans import news as news_jobs
+from tidemark.plans import trades as trade_jobs
 from tidemark.sources.tables import Store, configured_store, read_table
 from tidemark.streaming import runner
-from tidemark.streaming.bars import bar_summary, bar_summary_sink
+from tidemark.streaming.bars import bar_summary, bar_summary_sink, compact_bars
 
 
 def test_tables_are_compared_row_by_row(spark):
@@ -38,7 +40,7 @@ def test_a_stream_appends_to_a_store(spark, scratch):
     table = read_table(spark, data_dir("odd"), "trade_messages")
     land(spark, table, f"{scratch}/landing", 0, 10**9, "a")
     store = Store("orc", {"path": f"{scratch}/{{table}}"})
-    runner.finish(runner.start(message_stream(spark, f"{scratch}/landing", schemas.TRADE_MESSAGE), f"{scratch}/checkpoint", store.batch_sink("raw")))
+    runner.finish(runner.start(message_stream(spark, f"{scratch}/landing", schemas.TRADE_MESSAGE), f"{scratch}/checkpoint", store.batch_sink("raw", ["msg_id"])))
     assert store.read(spark, "raw").count() == table.count()
 
 
@@ -68,10 +70,28 @@ def test_bar_summaries_follow_corrections_in_any_order(spark, scratch):
     land(spark, table, landing, 0, n // 5, "first")
     land(spark, table, landing, n // 5, n // 3, "second")
     run()
-    got = runner.latest_rows(spark.read.parquet(f"{out}/summary"), ["symbol"])
-    want = bar_summary(bars.valid_bars(bars.classify_bar_records(table)))
-    assert got.agg(F.max("batch_id")).first()[0] == 2
+    want = stats.trade_stats(bars.valid_bars(bars.classify_bar_records(table)).withColumnRenamed("close", "price"), ["symbol"])
+    assert sorted_rows(bar_summary(spark, out), want.columns) == sorted_rows(want, want.columns)
+    compact_bars(spark, out)
+    assert sorted_rows(bar_summary(spark, out), want.columns) == sorted_rows(want, want.columns)
+
+
+@pytest.mark.parametrize("form", ["json", "orc"])
+def test_replayed_batches_add_nothing_to_an_outside_store(spark, scratch, form):
+    store = Store(form, {"path": f"{scratch}/{{table}}"})
+    batch = spark.createDataFrame([(1, "a", 1.5), (2, None, None), (None, "c", 2.5)], "id long, name string, price double")
+    store.append(batch.where("id = 2").withColumn("batch_id", F.lit(0).cast("long")), "rows")  # as if the delivery had stopped halfway
+    for number in (0, 0, 1, 0, 1):
+        store.deliver(batch, "rows", number, ["id", "name"])
+    got = store.read_or_empty(spark, "rows", f"{batch.schema.toDDL()}, batch_id bigint")
+    assert sorted_rows(got, got.columns) == sorted_rows(batch.withColumn("batch_id", F.explode(F.array(F.lit(0), F.lit(1)))), got.columns)
+
+
+def test_delivered_trades_match_the_statistics(spark):
+    got = streams.outside_store_delivery(spark, data_dir("odd"))
+    want = trade_jobs.message_trade_stats(spark, data_dir("odd"))
     assert sorted_rows(got, want.columns) == sorted_rows(want, want.columns)
+    assert got.where("symbol IS NOT NULL AND stored_ticks <> trade_count").isEmpty()
 
 
 def test_price_impact_equals_brute_force(spark):

@@ -68,18 +68,18 @@ def test_news_streams_survive_restart(spark, scratch):
     def run():
         stream = message_stream(spark, landing, schemas.TEXT_MESSAGE)
         runner.finish(
-            runner.start(news_streams.first_arrival_stream(stream), f"{out}/cp_dedup",
-                         runner.parquet_sink(f"{out}/dedup")),
+            runner.start(stream, f"{out}/cp_dedup", news_streams.first_arrival_sink(f"{out}/dedup")),
             runner.start(news_streams.article_stream(stream), f"{out}/cp_ingest",
                          runner.parquet_sink(f"{out}/articles")))
 
-    land(spark, table, landing, 0, n // 2, "a")
+    # The later half lands first, so some ids arrive again with an older message.
+    land(spark, table, landing, n // 2, n, "a")
     run()
-    land(spark, table, landing, n // 2, n, "b")
+    land(spark, table, landing, 0, n // 2, "b")
     run()
     first = news.first_article_arrivals(news.split_news_responses(table.select("msg_id", "value")))
     cols = list(news_streams.FIRST_ARRIVAL_COLUMNS)
-    assert sorted_rows(spark.read.parquet(f"{out}/dedup"), cols) == sorted_rows(first, cols)
+    assert sorted_rows(news_streams.first_arrivals(spark, f"{out}/dedup"), cols) == sorted_rows(first, cols)
     parsed = news.parse_articles(table.select("msg_id", "value"))
     assert sorted_rows(spark.read.parquet(f"{out}/articles"), parsed.columns) == sorted_rows(parsed, parsed.columns)
 
@@ -112,18 +112,6 @@ def test_watermark_drops_late_trades(spark, scratch):
     assert sorted_rows(got, ["timestamp", "avg_price", "trade_count"]) == [(25 * minute, 2.0, 1), (30 * minute, 3.0, 2)]
 
 
-def test_dedup_with_state_expiry_keeps_first_arrivals(spark, scratch):
-    table = read_table(spark, data_dir("sf0.001"), "news_messages")
-    landing, out = f"{scratch}/landing", f"{scratch}/out"
-    land(spark, table, landing, 0, 10**9, "a")
-    stream = message_stream(spark, landing, schemas.TEXT_MESSAGE)
-    runner.finish(runner.start(news_streams.first_arrival_stream(stream, forget_after_ms=3_600_000),
-                               f"{out}/cp", runner.parquet_sink(f"{out}/dedup")))
-    first = news.first_article_arrivals(news.split_news_responses(table.select("msg_id", "value")))
-    cols = list(news_streams.FIRST_ARRIVAL_COLUMNS)
-    assert sorted_rows(spark.read.parquet(f"{out}/dedup"), cols) == sorted_rows(first, cols)
-
-
 def test_long_running_trade_jobs_start_and_stop(spark, scratch):
     table = read_table(spark, data_dir("sf0.001"), "trade_messages")
     landing, out = f"{scratch}/landing", f"{scratch}/out"

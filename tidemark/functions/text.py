@@ -53,12 +53,25 @@ def label_name(index: Column | str, labels: list[str], unknown: str = "unknown")
     return F.coalesce(F.when((idx >= 0) & (idx < len(labels)), F.get(names, idx)), F.lit(unknown))
 
 
-def parse_json(text: Column, schema: T.DataType | str) -> Column:
-    """The one JSON value that ``text`` holds, or null.
+def parse_json(text: Column, schema: T.StructType, many: bool = False) -> Column:
+    """The one JSON object that ``text`` holds, or null; with ``many``, the one array, with null for elements that aren't objects.
 
-    The parser stops after the first value it finds. Parsed as the only element of an array, text
-    with anything after that value is invalid. Quoted ``NaN`` and ``Infinity`` are text, not numbers.
+    The parser stops after the first value it finds. So the text is parsed as the first of two elements of an array, the other
+    one being a checksum of the text: it is only there if the text is one whole value, as no text holds its own
+    checksum. Quoted ``NaN`` and ``Infinity`` are text, not numbers.
     """
-    kind = schema if isinstance(schema, str) else schema.simpleString()
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowNonNumericNumbers": "false"})
-    return F.when(F.size(found) == 1, found[0])
+    item = T.StructType([*schema.fields, T.StructField("_end", T.LongType())])
+    if not many:
+        return _whole(text, item, '{"_end":%}', lambda end: end["_end"])
+    # Elements of several kinds can't be parsed as objects; as variants they can be told apart.
+    mixed = _whole(text, T.ArrayType(T.VariantType()), "[%]", lambda end: F.try_variant_get(F.get(end, 0), "$", "bigint"))
+    objects = F.transform(mixed, lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.from_json(F.to_json(e), item)))
+    return F.coalesce(_whole(text, T.ArrayType(item), '[{"_end":%}]', lambda end: F.get(end, 0)["_end"]), objects)
+
+
+def _whole(text: Column, kind: T.DataType, end: str, checksum) -> Column:
+    """``text`` as a ``kind``, if it is followed by ``end``, which holds the checksum at ``%``."""
+    before, after = end.split("%")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit("," + before), F.xxhash64(text), F.lit(after + "]")), T.ArrayType(kind), {"allowNonNumericNumbers": "false"})
+    # As the argument of a function, the parsed value is computed once, also where it is exploded.
+    return F.get(F.transform(F.array(both), lambda found: F.when((F.size(found) == 2) & (checksum(found[1]) == F.xxhash64(text)), found[0])), 0)

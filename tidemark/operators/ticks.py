@@ -35,7 +35,8 @@ def parse_envelopes(messages: DataFrame, keep: Sequence[str] = ("msg_id",),
 def explode_trades(envelopes: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
     """One row per element of ``data`` with its 1-based ``position``; pings,
     empty arrays and unparsable text give none."""
-    exploded = envelopes.select(*keep, F.posexplode(F.col("envelope").getField("data")).alias("_pos", "trade"))
+    # A plain explode is planned with a filter before it, which would parse each message a second time.
+    exploded = envelopes.select(*keep, F.posexplode_outer(F.col("envelope").getField("data")).alias("_pos", "trade")).where("_pos IS NOT NULL")
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), "trade")
 
 
@@ -97,8 +98,9 @@ def audit_trade_messages(messages: DataFrame, value_col: str = "value") -> DataF
     """
     spark = messages.sparkSession
     v = F.col(value_col)
-    parsed = messages.select(v.alias("_v"), F.expr(f"try_parse_json(concat('[', {value_col}, ']'))").alias("_doc"))
-    alone = F.expr("try_variant_get(_doc, '$[1]', 'variant')").isNull()  # nothing after the object
+    # The text's checksum is the second element of an array only if the text is one whole value (see parse_json).
+    parsed = messages.select(v.alias("_v"), F.expr(f"try_parse_json(concat('[', {value_col}, ',', xxhash64({value_col}), ']'))").alias("_doc"))
+    alone = F.coalesce(F.expr("try_variant_get(_doc, '$[1]', 'bigint') = xxhash64(_v)"), F.lit(False))
     is_object = F.col("_doc").isNotNull() & alone & F.regexp_replace(F.col("_v"), r"^\s+", "").startswith("{")
     with_data = parsed.select("_v", is_object.alias("_obj"),
                               F.expr("try_variant_get(_doc, '$[0].data', 'array<variant>')").alias("_data"))

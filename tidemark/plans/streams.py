@@ -12,24 +12,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators.alerts import MESSAGE_ORDER, TOPIC_ORDER
-from tidemark.operators.stats import with_hour_bucket
+from tidemark.operators.stats import PARTIAL_STATS, finished_stats, partial_stats, with_hour_bucket
 from tidemark.operators.ticks import parse_trades
 from tidemark.plans.news import trained_model
 from tidemark.sources.messages import MAX_FILES_PER_TRIGGER, read_landed_stream
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import Store, configured_store, read_table
 from tidemark.sources.workspace import run_dir
 from tidemark.streaming import news as news_streams
 from tidemark.streaming import runner
 from tidemark.streaming import trades as trade_streams
-from tidemark.streaming.bars import bar_summary_sink
+from tidemark.streaming.bars import bar_summary, bar_summary_sink
 
 ARRIVAL_TYPES = {"msg_id": "bigint", "received_at": "timestamp", "topic_partition": "int", "msg_offset": "bigint"}
 TICK_TABLE_SCHEMA = "position int, price double, symbol string, timestamp bigint, volume double, trade_date date"
 STATS_SCHEMA = "symbol string, timestamp bigint, avg_price double, total_volume double, trade_count bigint"
-SYMBOL_STATS_SCHEMA = "symbol string, avg_price double, total_volume double, trade_count bigint"
 CANDLE_SCHEMA = ("symbol string, bucket_start bigint, open double, high double, low double, close double, "
                  "total_volume double, trade_count bigint")
 ARTICLE_TABLE_SCHEMA = ("msg_id bigint, category string, datetime bigint, headline string, id bigint, "
@@ -41,8 +41,8 @@ def _trade_messages(spark: SparkSession, base_dir: str, in_order: bool = False)
     return read_landed_stream(spark, base_dir, "trade_messages", schemas.TRADE_MESSAGE, None if in_order else MAX_FILES_PER_TRIGGER)
 
 
-def _news_messages(spark: SparkSession, base_dir: str, in_order: bool = False) -> DataFrame:
-    return read_landed_stream(spark, base_dir, "news_messages", schemas.TEXT_MESSAGE, None if in_order else MAX_FILES_PER_TRIGGER)
+def _news_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_landed_stream(spark, base_dir, "news_messages", schemas.TEXT_MESSAGE, MAX_FILES_PER_TRIGGER)
 
 
 def ingest_trades(spark: SparkSession, messages: DataFrame, folder: str, available_now: bool = True,
@@ -153,9 +153,8 @@ def news_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def news_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pass each article id on once, at its first arrival."""
     folder = run_dir(spark, "news-dedup")
-    runner.finish(runner.start(news_streams.first_arrival_stream(_news_messages(spark, base_dir, in_order=True)),
-                               f"{folder}/checkpoint", runner.parquet_sink(f"{folder}/articles")))
-    return runner.read_parquet_or_empty(spark, f"{folder}/articles", news_streams.FIRST_ARRIVAL_SCHEMA)
+    runner.finish(runner.start(_news_messages(spark, base_dir), f"{folder}/checkpoint", news_streams.first_arrival_sink(f"{folder}/articles")))
+    return news_streams.first_arrivals(spark, f"{folder}/articles")
 
 
 def news_sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,5 +219,33 @@ def bar_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "bar-summary")
     records = read_landed_stream(spark, base_dir, "bar_messages", schemas.TEXT_MESSAGE)
     runner.finish(runner.start(records, f"{folder}/checkpoint", bar_summary_sink(folder)))
-    log = runner.read_parquet_or_empty(spark, f"{folder}/summary", SYMBOL_STATS_SCHEMA + ", batch_id int")
-    return runner.latest_rows(log, ["symbol"]).select("symbol", "avg_price", "total_volume", "trade_count")
+    return bar_summary(spark, folder)
+
+
+def outside_store_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliver ticks and statistics to the store named in the session's settings, and read back what it holds of each group.
+
+    ``spark.tidemark.delivery.target.format`` with ``.option.<name>`` chooses the store; without it, tables go to ORC files in a
+    new run folder. Each batch is delivered twice, as after a crash between writing and noting it, so the counts that are read back
+    prove that a replay adds nothing.
+    """
+    folder = run_dir(spark, "delivery")
+    target = configured_store(spark, "spark.tidemark.delivery.target", Store("orc", {"path": f"{folder}/{{table}}"}))
+    keys = ["symbol", "timestamp"]
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        trades = batch.persist()
+        try:
+            for _ in range(2):
+                target.deliver(trades, "ticks", batch_id, ["msg_id", "position"])
+                target.deliver(partial_stats(trades), "trade_stats", batch_id, keys)
+        finally:
+            trades.unpersist()
+
+    trades = trade_streams.trade_ticks(_trade_messages(spark, base_dir))
+    runner.finish(runner.start(trades, f"{folder}/checkpoint", lambda writer: writer.foreachBatch(deliver)))
+    ticks = target.read_or_empty(spark, "ticks", trades.schema.toDDL()).groupBy(*keys).agg(F.count("*").alias("stored_ticks"))
+    found = finished_stats(target.read_or_empty(spark, "trade_stats", f"symbol string, timestamp bigint, {PARTIAL_STATS}"))
+    same = ticks["symbol"].eqNullSafe(found["symbol"]) & ticks["timestamp"].eqNullSafe(found["timestamp"])
+    return ticks.join(found, same, "full").select(
+        *[F.coalesce(ticks[k], found[k]).alias(k) for k in keys], F.coalesce("stored_ticks", F.lit(0)).alias("stored_ticks"), "avg_price", "total_volume", "trade_count")

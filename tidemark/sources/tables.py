@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +70,33 @@ class Store:
     def append(self, df: DataFrame, table: str) -> None:
         df.write.format(self.format).options(**self.options_for(table)).mode("append").save()
 
-    def batch_sink(self, table: str) -> Callable:
-        """Append each micro-batch of a stream. A batch replayed after a failure is appended again,
-        which changes nothing in stores that keep one row per key."""
-        return lambda writer: writer.foreachBatch(lambda batch, batch_id: self.append(batch, table))
+    def read_or_empty(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        """A table that may not have been written yet."""
+        options = self.options_for(table)
+        if "path" in options and not is_directory(spark, options["path"]):
+            return spark.createDataFrame([], schema)
+        return spark.read.format(self.format).schema(schema).options(**options).load()
+
+    def deliver(self, batch: DataFrame, table: str, batch_id: int, keys: Sequence[str]) -> None:
+        """Add a stream's batch to ``table`` exactly once, however often it is delivered.
+
+        Delivered batches are listed in ``<table>_batches`` in the same store. A batch that isn't listed may still have been
+        written in part, so only those of its rows are added that the table doesn't hold yet. Rows carry their
+        ``batch_id`` and are told apart by ``keys``, which must be unique within a batch; nulls are equal.
+        """
+        spark = batch.sparkSession
+        listed = self.read_or_empty(spark, f"{table}_batches", "batch_id bigint")
+        if not listed.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        there = self.read_or_empty(spark, table, rows.schema.toDDL()).where(F.col("batch_id") == batch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        self.append(rows.join(there, same, "left_anti"), table)
+        self.append(spark.createDataFrame([(batch_id,)], "batch_id bigint"), f"{table}_batches")
+
+    def batch_sink(self, table: str, keys: Sequence[str]) -> Callable:
+        """Add each micro-batch of a stream to ``table`` exactly once; see ``deliver``."""
+        return lambda writer: writer.foreachBatch(lambda batch, batch_id: self.deliver(batch, table, batch_id, keys))
 
 
 def configured_store(spark: SparkSession, prefix: str, default: Store) -> Store:

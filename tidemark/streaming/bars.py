@@ -1,38 +1,68 @@
-"""The summary of daily bars, kept current from the stream of bar records."""
+"""The summary of daily bars, kept current from the stream of bar records by signed changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.bars import classify_bar_records, valid_bars
-from tidemark.operators.stats import trade_stats
+from tidemark.operators import stats
+from tidemark.operators.bars import classify_bar_records
+from tidemark.sources.batchlog import BatchLog
 
-
-def bar_summary(bars: DataFrame) -> DataFrame:
-    """Per symbol: mean close, total volume and number of bars."""
-    return trade_stats(bars.withColumnRenamed("close", "price"), ["symbol"])
+BAR = "symbol string, date date, price double, volume double, received_at timestamp, msg_id bigint, month date"
 
 
 def bar_summary_sink(folder: str) -> Callable:
-    """Write the summaries that each micro-batch of bar records changes to ``summary/batch_id=N`` under ``folder``.
+    """Log what each micro-batch of bar records changes in the summary of each symbol; ``bar_summary`` adds it up.
 
-    Valid records are kept in ``records/batch_id=N``. The symbols of a batch are summed up again from all their records
-    so far, so a bar that was sent again replaces the earlier one, whichever of them arrives first. A replayed batch
-    replaces what it wrote and looks at no later batch.
+    Bars are kept in a log by month. A batch reads the bars that it sends again, and no others of earlier months: it
+    takes the old values off and adds the new ones. Of two records of one bar, the one received later counts, whichever
+    comes first. A replayed batch replaces what it wrote.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = classify_bar_records(batch).where("valid").drop("value")
-        valid.write.mode("overwrite").parquet(f"{folder}/records/batch_id={batch_id}")
-        records = (spark.read.schema(f"{valid.schema.toDDL()}, batch_id bigint").parquet(f"{folder}/records")
-                   .where(F.col("batch_id") <= batch_id))
-        changed = records.where(F.col("batch_id") == batch_id).select("symbol").distinct()
-        bar_summary(valid_bars(records.join(changed, "symbol", "left_semi"))).write.mode("overwrite").parquet(
-            f"{folder}/summary/batch_id={batch_id}")
-
-    def configure(writer):
-        return writer.foreachBatch(write_batch)
-    return configure
+        records = classify_bar_records(batch).where("valid")
+        rows = _latest(records.select("symbol", "date", F.col("close").alias("price"), "volume", "received_at", "msg_id", F.trunc("date", "month").alias("month"))).persist()
+        try:
+            months = [r.month for r in rows.select("month").distinct().collect()]
+            kept = _bars(spark, folder).read(before=batch_id).drop("batch_id").where(F.col("month").isin(months))
+            old = _latest(kept.join(rows.select("symbol", "date"), ["symbol", "date"], "left_semi"))
+            was = old.select("symbol", "date", F.struct("received_at", "msg_id").alias("was"), *[F.col(c).alias(f"old_{c}") for c in ("price", "volume")])
+            new = rows.join(was, ["symbol", "date"], "left").where(F.col("was").isNull() | (F.struct("received_at", "msg_id") > F.col("was"))).persist()
+            _bars(spark, folder).write(new.select(*rows.columns), batch_id, "month")
+            added, taken = (stats.partial_stats(bars, ["symbol"]) for bars in (new, new.where("was IS NOT NULL").select(
+                "symbol", F.col("old_price").alias("price"), F.col("old_volume").alias("volume"))))
+            less = taken.select("symbol", *[(-F.col(c)).cast(taken.schema[c].dataType).alias(c) for c in taken.columns[1:]])
+            _changes(spark, folder).write(added.unionByName(less), batch_id)
+            new.unpersist()
+        finally:
+            rows.unpersist()
+
+    return lambda writer: writer.foreachBatch(write_batch)
+
+
+def _latest(bars: DataFrame) -> DataFrame:
+    rest = [c for c in bars.columns if c not in ("symbol", "date")]
+    latest = bars.groupBy("symbol", "date").agg(F.max_by(F.struct(*rest), F.struct("received_at", "msg_id")).alias("bar"))
+    return latest.select("symbol", "date", "bar.*")
+
+
+def _bars(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/bars", BAR)
+
+
+def _changes(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/changes", f"symbol string, {stats.PARTIAL_STATS}")
+
+
+def bar_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: mean close, total volume and number of daily bars so far."""
+    return stats.finished_stats(_changes(spark, folder).read(), ["symbol"])
+
+
+def compact_bars(spark: SparkSession, folder: str) -> None:
+    """Rewrite both logs as one row for each bar and each symbol, while the stream goes on."""
+    _bars(spark, folder).rewrite(lambda rows: _latest(rows))
+    _changes(spark, folder).rewrite(lambda rows: stats.added_stats(rows, ["symbol"]).withColumn("batch_id", F.lit(-1).cast("bigint")))
