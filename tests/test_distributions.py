@@ -108,20 +108,18 @@ def test_large_copy_groups_are_chunked(spark):
 
 
 def test_exact_quantiles_match_brute_force_across_partitions(spark):
+    """Groups of all sizes, so that every width of bracket is used, with few and with many different values."""
     import numpy as np
     rng = np.random.default_rng(11)
-    rows = [("H", float(v), int(w)) for v, w in zip(rng.normal(100, 20, 300).round(2), rng.integers(1, 50, 300))]
-    rows += [("L", 5.0, 3), ("L", 7.5, 1), ("S", 1.0, 1)]
-    counts = spark.createDataFrame(rows, "k string, v double, w long").groupBy("k", "v").agg(F.sum("w").alias("w"))
+    groups = {f"n{n}": rng.normal(100, 20, n).round(places) for n in (1, 2, 5, 6, 150, 199, 201, 230, 1999, 2001, 5003, 30_001) for places in (0, 6)[n % 2:][:1]}
+    groups |= {"steps": rng.integers(0, 3, 25_000).astype(float), "one": np.full(2500, 7.0), "skewed": rng.pareto(0.5, 4000)}
+    rows = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values], "k string, v double").repartition(7)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        got = {r.k: r for r in distributions.exact_quantiles(
-            counts, "k", "v", "w", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).collect()}
+        got = {r.k: r for r in distributions.exact_quantiles(rows, "k", "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy=1000).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    for k in ("H", "L", "S"):
-        values = np.repeat([r.v for r in counts.where(F.col("k") == k).collect()],
-                           [r.w for r in counts.where(F.col("k") == k).collect()])
-        expected = np.percentile(values, [25, 50, 75])
+    assert set(got) == set(groups)
+    for k, values in groups.items():
         assert got[k].n == len(values)
-        assert [got[k].q1, got[k].median, got[k].q3] == pytest.approx(list(expected), rel=1e-12)
+        assert [got[k].q1, got[k].median, got[k].q3] == pytest.approx(list(np.percentile(values, [25, 50, 75])), rel=1e-12)

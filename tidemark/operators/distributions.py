@@ -20,6 +20,7 @@ HISTOGRAM_BINS = 30
 KERNEL_REACH = 40.0
 DENSITY_POINTS = 200
 WHISKER = 1.5
+SKETCH_ACCURACY = 10_000
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -119,61 +120,55 @@ def _box_from_quartiles(counts: DataFrame, quartiles: DataFrame, whisker: float)
                     F.col("outliers").cast("bigint").alias("outliers")))
 
 
-def exact_quantiles(counts: DataFrame, key: str, value: str, weight: str,
-                    probabilities: list[float], names: list[str]) -> DataFrame:
-    """Exact quantiles per key by linear interpolation between order statistics
-    (position p * (n - 1) from 0), over (key, value, weight) rows.
+def exact_quantiles(rows: DataFrame, key: str, value: str, probabilities: list[float], names: list[str],
+                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact quantiles per key by linear interpolation between order statistics (position p * (n - 1) from 0), and ``n``.
 
-    Values are cut into buckets about 0.1% wide, so a key with many values
-    spans many tasks. Each row learns how many values of its key come before it
-    (a running sum within its bucket plus the totals of earlier buckets), and
-    the few target ranks per key are matched by a range condition. Buckets
-    follow from the values alone, whatever the partitioning.
+    Each wanted rank is selected, not found by sorting all values. A mergeable sketch, whose rank error is at most
+    n / accuracy, brackets it between two values. One more pass counts the values below each bracket and gathers those
+    within it; only these are put in order. Small groups have wider brackets, so that each one reaches some ranks to both
+    sides, and in the smallest groups the bracket is the whole group.
     """
-    ordered = counts.withColumn("_part", F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000))
-    within = Window.partitionBy("_part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ordered.withColumn("_before_in_part", F.coalesce(F.sum(weight).over(within), F.lit(0)))
-    blocks = ordered.groupBy("_part", key).agg(F.sum(weight).alias("_block"))
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_part", key, F.coalesce(F.sum("_block").over(earlier), F.lit(0)).alias("_offset"))
-    # The offsets and target tables are a few rows per key: AQE broadcasts them
-    # at run time from their measured size.
-    cumulative = (ranked.join(offsets, ["_part", key])
-                  .select(key, value, weight, (F.col("_offset") + F.col("_before_in_part")).alias("_start")))
-    totals = counts.groupBy(key).agg(F.sum(weight).alias("n"))
-    targets = totals.select(key, "n", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_q"), F.lit(p).alias("_p"),
-                 F.floor(F.lit(p) * (F.col("n") - 1)).alias("_lo"),
-                 F.ceil(F.lit(p) * (F.col("n") - 1)).alias("_hi"))
-        for i, p in enumerate(probabilities)])))
-    ends = targets.select(key, "n", "_q", "_p", F.explode(F.array(
-        F.struct(F.lit("lo").alias("_end"), F.col("_lo").alias("_rank")),
-        F.struct(F.lit("hi").alias("_end"), F.col("_hi").alias("_rank")))).alias("_t")).select(
-        key, "n", "_q", "_p", "_t._end", "_t._rank")
-    hit = (cumulative.join(ends, key)
-           .where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_start") + F.col(weight))))
-    pairs = hit.groupBy(key, "n", "_q", "_p").agg(
-        F.max(F.when(F.col("_end") == "lo", F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("_end") == "lo", F.col("_rank"))).alias("_rlo"),
-        F.max(F.when(F.col("_end") == "hi", F.col(value))).alias("_vhi"),
-        F.max(F.when(F.col("_end") == "hi", F.col("_rank"))).alias("_rhi"))
-    pos = F.col("_p") * (F.col("n") - 1)
-    q = F.when(F.col("_rlo") == F.col("_rhi"), F.col("_vlo")).otherwise(
-        (F.col("_rhi") - pos) * F.col("_vlo") + (pos - F.col("_rlo")) * F.col("_vhi"))
-    wide = pairs.groupBy(key, "n").agg(*[
-        F.max(F.when(F.col("_q") == i, q)).alias(name) for i, name in enumerate(names)])
-    return wide
+    margins = {2 * accuracy: 2 / accuracy, 200: 0.02}  # by the least size of a group
+    edges = [min(max(p + side * margin, 0.0), 1.0) for margin in margins.values() for p in probabilities for side in (-1, 1)]
+    sketched = rows.groupBy(key).agg(F.count(value).alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
+                                     F.percentile_approx(value, edges, accuracy).alias("_edges"))
+    def edge(i: int, side: int):
+        at = 2 * i + side
+        large, middle = (F.col("n") > least for least in margins)
+        return F.when(large, F.col("_edges")[at]).when(middle, F.col("_edges")[2 * len(probabilities) + at]).otherwise(F.col(("_min", "_max")[side]))
+
+    brackets = sketched.select(key, "n", *[edge(i, side).alias(f"{end}{i}") for i in range(len(probabilities)) for side, end in enumerate(("_min", "_max"))])
+    # A value counts for every bracket that it is in or below; in the latter case without its own price.
+    places = F.array(*[F.when(F.col(value) <= F.col(f"_max{i}"), F.struct(
+        F.lit(i).alias("q"), F.when(F.col(value) >= F.col(f"_min{i}"), F.col(value)).alias("at"))) for i in range(len(probabilities))])
+    counted = (rows.select(key, value).join(brackets, key).select(key, "n", F.explode(places).alias("_place")).where("_place IS NOT NULL")
+               .groupBy(key, "n", "_place.q", "_place.at").agg(F.count(F.lit(1)).alias("_w")))
+    up_to = Window.partitionBy(key, "q").orderBy(F.asc_nulls_first("at")).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.element_at(F.array(*map(F.lit, probabilities)), F.col("q") + 1) * (F.col("n") - 1)
+    ranked = counted.select(key, "n", "q", "at", "_w", F.sum("_w").over(up_to).alias("_end"), position.alias("_position"))
+    below, above = F.floor("_position"), F.ceil("_position")
+
+    def at_rank(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_w")), F.col("at")))
+    found = ranked.groupBy(key, "n", "q", "_position").agg(at_rank(below).alias("_low"), at_rank(above).alias("_high"))
+    quantile = F.when(below == above, F.col("_low")).otherwise((above - F.col("_position")) * F.col("_low") + (F.col("_position") - below) * F.col("_high"))
+    return found.groupBy(key, "n").agg(*[F.max(F.when(F.col("q") == i, quantile)).alias(name) for i, name in enumerate(names)])
+
+
+def _priced(ticks: DataFrame) -> DataFrame:
+    return ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()).select("symbol", "price")
 
 
 def price_box_stats(ticks: DataFrame, whisker: float = WHISKER) -> DataFrame:
     """Exact box-plot statistics of price per symbol (linear interpolation quartiles).
 
-    Quartiles come from ``exact_quantiles`` over (symbol, price, count), so
-    neither a hot symbol's rows nor its distinct prices gather in one task.
+    Prices are read three times, for the sketch, the ranks and the fences. Each time they are combined within their tasks,
+    so neither a hot symbol's rows nor its distinct prices are sorted or gather in one task.
     """
-    counts = _price_counts(ticks)
-    quartiles = exact_quantiles(counts, "symbol", "price", "w", QUARTILES, ["q1", "median", "q3"])
-    return _box_from_quartiles(counts, quartiles.select("symbol", "n", "q1", "median", "q3"), whisker)
+    prices = _priced(ticks)
+    quartiles = exact_quantiles(prices, "symbol", "price", QUARTILES, ["q1", "median", "q3"])
+    return _box_from_quartiles(prices.withColumn("w", F.lit(1)), quartiles.select("symbol", "n", "q1", "median", "q3"), whisker)
 
 
 def price_box_stats_approx(ticks: DataFrame, whisker: float = WHISKER,
