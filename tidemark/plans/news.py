@@ -86,14 +86,14 @@ def tfidf_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_sentiment_model(spark: SparkSession, base_dir: str, model_dir: str,
-                          trees: int = sentiment.TREES, max_depth: int = sentiment.MAX_DEPTH) -> DataFrame:
+                          trees: int = sentiment.TREES, max_depth: int = sentiment.MAX_DEPTH, seed: int = sentiment.FOREST_SEED) -> DataFrame:
     """Fit the classifier on the training split, save it to ``model_dir`` with its
     label names, and return the test-split evaluation report."""
     corpus = _corpus(spark, base_dir)
     labels = [r["label"] for r in features.label_encoding(corpus).orderBy("label_index").collect()]
     parts = features.with_split(corpus).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = sentiment.fit_sentiment_model(parts.where("split = 'train'"), labels, trees=trees, max_depth=max_depth)
+        model = sentiment.fit_sentiment_model(parts.where("split = 'train'"), labels, trees=trees, max_depth=max_depth, seed=seed)
     finally:
         parts.unpersist()
     sentiment.save_model(model, model_dir)
@@ -121,21 +121,21 @@ def _table_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def trained_model(spark: SparkSession, base_dir: str,
-                  trees: int = sentiment.TREES, max_depth: int = sentiment.MAX_DEPTH):
+                  trees: int = sentiment.TREES, max_depth: int = sentiment.MAX_DEPTH, seed: int = sentiment.FOREST_SEED):
     """The sentiment model fitted on the labelled corpus under ``base_dir``.
 
     Models are kept under the shared folder, keyed by the corpus files (name,
     size, modification time) and all settings that shape the model: scoring jobs load the
     saved model, and a corpus or a setting that changed is trained again.
     """
-    settings = (trees, max_depth, sentiment.FOREST_SEED, features.SPLIT_SEED, features.TEST_FRACTION,
+    settings = (trees, max_depth, seed, features.SPLIT_SEED, features.TEST_FRACTION,
                 features.VOCABULARY_SIZE, clean_tokens_sql("text"))
     corpus = _table_fingerprint(spark, table_path(base_dir, "labelled_news"))
     key = hashlib.sha256(f"{corpus}|{settings}".encode()).hexdigest()[:20]
     path = f"{shared_dir(spark)}/tidemark/models/sentiment-{key}"
     if not is_directory(spark, f"{path}/metadata"):
         staging = f"{run_dir(spark, 'sentiment-model')}/model"
-        train_sentiment_model(spark, base_dir, staging, trees, max_depth).collect()
+        train_sentiment_model(spark, base_dir, staging, trees, max_depth, seed).collect()
         try:
             sentiment.load_model(staging).save(path)
         except Exception as err:  # another job saved the same model first

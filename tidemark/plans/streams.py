@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators.alerts import MESSAGE_ORDER, TOPIC_ORDER
+from tidemark.operators.sentiment import FOREST_SEED
 from tidemark.operators.stats import PARTIAL_STATS, finished_stats, partial_stats, with_hour_bucket
 from tidemark.operators.ticks import parse_trades
 from tidemark.plans.news import trained_model
@@ -26,6 +27,7 @@ from tidemark.streaming import news as news_streams
 from tidemark.streaming import runner
 from tidemark.streaming import trades as trade_streams
 from tidemark.streaming.bars import bar_summary, bar_summary_sink
+from tidemark.streaming.models import ModelVersions, versioned_score_sink, versioned_scores
 
 ARRIVAL_TYPES = {"msg_id": "bigint", "received_at": "timestamp", "topic_partition": "int", "msg_offset": "bigint"}
 TICK_TABLE_SCHEMA = "position int, price double, symbol string, timestamp bigint, volume double, trade_date date"
@@ -166,6 +168,19 @@ def news_sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return runner.read_parquet_or_empty(spark, f"{folder}/scored", "summary string, sentiment string")
 
 
+def news_model_rollover(spark: SparkSession, base_dir: str, retrained_at_ms: int = 1_772_928_000_000) -> DataFrame:
+    """Score the news stream while a retrained model takes over: each message with its label and the model version that gave it.
+
+    The first version is in force from the start, and one with another forest from ``retrained_at_ms`` on (2026-03-08 by default).
+    """
+    folder = run_dir(spark, "model-rollover")
+    versions = ModelVersions(spark, f"{folder}/models")
+    versions.publish(trained_model(spark, base_dir), 0)
+    versions.publish(trained_model(spark, base_dir, seed=FOREST_SEED + 1), retrained_at_ms)
+    runner.finish(runner.start(_news_messages(spark, base_dir), f"{folder}/checkpoint", versioned_score_sink(versions.path, f"{folder}/scored")))
+    return versioned_scores(spark, f"{folder}/scored")
+
+
 def stored_tick_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-move alerts of the ingest job, computed from the stored tick table as a stream."""
     folder = run_dir(spark, "trade-pipeline")
