@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
+from tidemark import schemas
 from tidemark.operators import tables
+from tidemark.operators.replay import replayed_messages
+from tidemark.operators.ticks import parse_trades
 from tidemark.sources.tables import read_table
 
 SCHEMA = "symbol string, timestamp bigint, price double, volume double"
@@ -58,3 +61,14 @@ def test_price_series_numbers_hold_after_filters(spark):
     assert series.where("seq = 1").count() == 2
     assert {(r.symbol, r.first, r.last) for r in series.groupBy("symbol").agg(
         F.min("seq").alias("first"), F.max("seq").alias("last")).collect()} == {("H", 1, 140), ("C", 1, 3)}
+
+
+def test_replayed_messages_give_the_ticks_back(spark):
+    ticks = spark.createDataFrame([("B", 700_000, 0.1 + 0.2, 1e-05), ("A", 700_000, 65000.0, 0.0), (None, 5, None, 1.0), ("B", 700_000, 0.1 + 0.2, 1e-05),
+                                   ("Q \"x\":\n", -3, 1e300, float("nan")), ("\u00e9", 5, float("inf"), 123456789012.5)], schemas.TICK)
+    messages = replayed_messages(ticks)
+    rows = messages.orderBy("seq").collect()
+    assert [(r.seq, r.timestamp) for r in rows] == [(1, -3), (2, 5), (3, 5), (4, 700_000), (5, 700_000), (6, 700_000)]
+    got = parse_trades(messages.withColumnRenamed("seq", "msg_id")).orderBy("msg_id").select("symbol", "timestamp", "price", "volume").collect()
+    assert list(map(tuple, got)) == [("Q \"x\":\n", -3, 1e300, None), (None, 5, None, 1.0), ("\u00e9", 5, None, 123456789012.5),
+                                     ("A", 700_000, 65000.0, 0.0), *[("B", 700_000, 0.1 + 0.2, 1e-05)] * 2]

@@ -3,8 +3,7 @@ outliers and correlations.
 
 Each works on the whole tick table. Global scalars (min, max, count, standard
 deviation) are computed by one partial aggregation and used as scalar
-subqueries; per-symbol quantiles work on (symbol, price, count) so the data
-each group holds is bounded by its number of distinct prices, not its trades.
+subqueries; per-symbol quantiles are selected between the bounds of a sketch.
 """
 
 from __future__ import annotations
@@ -224,3 +223,27 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = ("timestamp", "pr
                                F.col(f"`{a}\u0001{b}`").alias("correlation"))
                       for a in columns for b in columns])
     return wide.select(F.inline(pairs))
+
+
+def symbol_correlation(ticks: DataFrame, bucket_ms: int = 3_600_000, least_spread: float = 1e-9) -> DataFrame:
+    """The correlation of hourly price changes for every pair of symbols with a change in at least two of the same hours.
+
+    An hour's price is the mean of its prices. A change needs a price other than 0 in the hour directly before. The
+    correlation is null if either symbol's changes in the common hours lie within ``least_spread`` of each other.
+
+    Ticks are combined to a row per symbol and hour first; the changes of an hour are then paired. Their number grows with the
+    hours covered and with the square of the number of symbols, as the result does, but not with the number of trades.
+    """
+    hourly = (ticks.where("symbol IS NOT NULL AND price IS NOT NULL AND timestamp IS NOT NULL")
+              .groupBy("symbol", F.floor(F.col("timestamp") / bucket_ms).alias("hour")).agg(F.avg("price").alias("price")))
+    order = Window.partitionBy("symbol").orderBy("hour")
+    before = F.when(F.lag("hour").over(order) == F.col("hour") - 1, F.lag("price").over(order))
+    changes = (hourly.withColumn("before", before).where("before <> 0")
+               .select("hour", "symbol", (F.col("price") / F.col("before") - 1).alias("change")))
+    a, b = (changes.select("hour", F.col("symbol").alias(f"symbol_{side}"), F.col("change").alias(side)) for side in "ab")
+    spread = F.least(*[F.max(side) - F.min(side) for side in "ab"])
+    found = F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b"))
+    # Rounding can take a perfect correlation just beyond 1.
+    correlation = F.when(spread > least_spread, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
+    pairs = a.join(b, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+    return pairs.agg(F.count(F.lit(1)).alias("hours"), correlation.alias("correlation")).where("hours >= 2")

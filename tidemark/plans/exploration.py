@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import distributions, tables
+from tidemark.operators.replay import replayed_messages
 from tidemark.operators.stats import average_price as mean_price
 from tidemark.operators.stats import latest_by_key, symbol_summary
 from tidemark.sources.sinks import export_documents
@@ -162,3 +163,23 @@ def stored_table_transfer(spark: SparkSession, base_dir: str) -> DataFrame:
     target = Store("orc", {"path": f"{run_dir(spark, 'transfer')}/{{table}}"})
     return transfer_tables(spark, configured_store(spark, "spark.tidemark.transfer.source", source),
                            configured_store(spark, "spark.tidemark.transfer.target", target))
+
+
+def symbol_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which symbols move together, hour by hour."""
+    return distributions.symbol_correlation(read_table(spark, base_dir, "tick_history"))
+
+
+def tick_history_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored tick table as trade messages in time order, published to the store named in the session's settings.
+
+    ``spark.tidemark.replay.target.format`` with ``.option.<name>`` chooses it, such as ``kafka`` with its servers and topic; messages are
+    unkeyed UTF-8. Without it, they go to text files in a new run folder.
+    """
+    messages = replayed_messages(read_table(spark, base_dir, "tick_history"))
+    folder = run_dir(spark, "replay")
+    messages.write.parquet(f"{folder}/messages")
+    stored = spark.read.parquet(f"{folder}/messages")
+    target = configured_store(spark, "spark.tidemark.replay.target", Store("text", {"path": f"{folder}/{{table}}"}))
+    target.append(stored.orderBy("seq").select("value"), "trade_messages")
+    return stored
