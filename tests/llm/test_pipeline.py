@@ -43,6 +43,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[3], rows[6], rows[7]], key=str)
 
 
+def test_clean_rows_under_the_id_of_a_benchmark_document_stay(spark, scratch):
+    item = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, f"before {item} after"), (1, "a clean text"), (None, item), (None, "no id"), (2, None)]
+    kept = corpus_pipeline.without_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "漢", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [1, 4]
