@@ -34,10 +34,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Ids may repeat: each row has a key of its own here."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = stored(overlaps.benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("found")).distinct(), "benchmark-documents")
-    return docs.join(broadcast_if_small(found), docs["doc_id"].eqNullSafe(found["found"]), "left_anti")
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    found = stored(overlaps.benchmark_matches(keyed, benchmark, id_col="_row").select(F.col("_row").alias("found")).distinct(), "benchmark-documents")
+    return keyed.join(broadcast_if_small(found), F.col("_row") == F.col("found"), "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
