@@ -44,6 +44,15 @@ def test_equals_brute_force(spark):
     assert {tuple(r) for r in got} == brute(docs, items)
 
 
+def test_short_items_with_a_replaced_word(spark):
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(3, 14)]
+    docs = [(100 * n + k, " ".join(["before", *(w if at != k else "other" for at, w in enumerate(text.split())), "after"]))
+            for n, text in items for k in range(n + 1)]
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in got} == brute(docs, items)
+    assert {r.doc_id for r in got} >= {100 * n + k for n in range(5, 14) for k in range(n + 1)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words that are here")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words that are here")], "item_id long, text string")

@@ -16,6 +16,8 @@ from tidemark.operators.sizing import broadcast_if_small
 
 #: Places in a window that a mask looks at.
 MASKS = ((0, 1, 2, 3), (0, 1, 3, 6), (0, 2, 5, 6))
+#: Items of 5 or 6 words are too short for those if an inner word was replaced. These are added where such items exist.
+SHORT_ITEM_MASKS = ((0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -25,16 +27,16 @@ def plain_words(text: Column) -> Column:
     return F.transform(words(plain), lambda w: F.xxhash64(w))
 
 
-def _with_seeds(rows: DataFrame, *keys: str) -> DataFrame:
+def _with_seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...], *keys: str) -> DataFrame:
     """A row for each place in ``words`` and each mask: ``at`` and ``seed``, the hash of the words under the mask.
 
     Where a mask reaches past the end, the words that are there are hashed.
     """
-    last = F.greatest(F.size("words") - len(MASKS[0]) + 1, F.lit(0))
+    last = F.greatest(F.size("words") - len(masks[0]) + 1, F.lit(0))
     each = F.transform(F.slice("words", F.lit(1), last), lambda first, i: F.struct(*[
-        F.xxhash64(F.lit(n), first, *[F.get("words", i + at) for at in mask[1:]]).alias(f"s{n}") for n, mask in enumerate(MASKS)]))
+        F.xxhash64(F.lit(n), first, *[F.get("words", i + at) for at in mask[1:]]).alias(f"s{n}") for n, mask in enumerate(masks)]))
     places = rows.select(*keys, F.posexplode(each).alias("at", "seeds"))
-    return places.select(*keys, "at", F.explode(F.array(*[f"seeds.s{n}" for n in range(len(MASKS))])).alias("seed"))
+    return places.select(*keys, "at", F.explode(F.array(*[f"seeds.s{n}" for n in range(len(masks))])).alias("seed"))
 
 
 def _once(value: Column) -> Column:
@@ -54,17 +56,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """
     items = (benchmark.select(F.col(item_col).alias("item"), plain_words(F.col(item_text_col)).alias("words"))
              .where(F.size("words") >= len(MASKS[0])).distinct())
-    texts = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
-    seeds = _with_seeds(items.withColumn("item_tag", F.xxhash64("words")), "item", "item_tag").select("item", "item_tag", F.col("at").alias("item_at"), F.col("seed").alias("item_seed"))
-    found = (_with_seeds(texts.select("id", "tag", plain_words(F.col("text")).alias("words")), "id", "tag")
+    masks = MASKS if items.where(F.size("words").between(5, 6)).isEmpty() else MASKS + SHORT_ITEM_MASKS
+    texts = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("tag"), plain_words(F.col(text_col)).alias("words"))
+    seeds = (_with_seeds(items.withColumn("item_tag", F.xxhash64("words")), masks, "item", "item_tag")
+             .select("item", "item_tag", F.col("at").alias("item_at"), F.col("seed").alias("item_seed")))
+    found = (_with_seeds(texts, masks, "id", "tag")
              .join(broadcast_if_small(seeds), F.col("seed") == F.col("item_seed"))
              .select("id", "tag", "item", "item_tag", (F.col("at") - F.col("item_at")).alias("first_word")).distinct())
     items = items.select(F.col("item").alias("item_id"), F.xxhash64("words").alias("of"), F.col("words").alias("item_words"))
     lined = found.join(items, found["item"].eqNullSafe(items["item_id"]) & (found["item_tag"] == items["of"]))
+    # Words are hashed once a document, before this join; a candidate takes only those beside the item.
+    missing = F.greatest(-F.col("first_word"), F.lit(0))  # words of the item before the document's start
     both = (lined.join(texts.withColumnsRenamed({"id": "doc", "tag": "doc_tag"}), F.col("id").eqNullSafe(F.col("doc")) & (F.col("tag") == F.col("doc_tag")))
-            .select("id", "item_id", "first_word", "item_words", _once(plain_words(F.col("text"))).alias("words")))
+            .select("id", "item_id", "first_word", "item_words",
+                    F.slice("words", F.col("first_word") + missing + 1, F.size("item_words") - missing).alias("beside")))
     same = F.transform("item_words", lambda w, i: F.when(
-        (i + F.col("first_word") >= 0) & (F.get("words", F.greatest(i + F.col("first_word"), F.lit(0))) == w), 1).otherwise(0))
+        (i >= missing) & (F.get("beside", F.greatest(i - missing, F.lit(0))) == w), 1).otherwise(0))
     size = F.size("item_words")
     width = F.least(size, F.lit(window))
     close = F.exists(F.sequence(F.lit(1), size - width + 1), lambda at: F.aggregate(
