@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored, text_slices
@@ -159,8 +159,9 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = prints.select("print", F.explode(F.array(*[
         F.struct(F.lit(i).alias("table"), F.col("print").bitwiseAND(F.lit(m).cast("long")).alias("value")) for i, m in enumerate(signed)])).alias("key"))
-    rows = (keyed.select("print", "key.table", "key.value")
-            .withColumn("n", F.count("*").over(Window.partitionBy("table", "value"))).where("n > 1"))
+    keyed = keyed.select("print", "key.table", "key.value")
+    # Counted by aggregation and joined: no task has to hold a whole bucket before it is dealt.
+    rows = keyed.join(keyed.groupBy("table", "value").agg(F.count("*").alias("n")).where("n > 1"), ["table", "value"])
     parts = F.ceil(F.col("n") / BUCKET)
     own = F.pmod(F.xxhash64("print"), parts)
     dealt = (rows.select("print", "table", "value", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
