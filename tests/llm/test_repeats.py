@@ -41,8 +41,9 @@ def brute(rows, width, keep_first):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-@pytest.mark.parametrize("width", [40, 100])
-def test_equals_brute_force(spark, width, keep_first):
+@pytest.mark.parametrize("width,deal", [(40, 3), (100, 10_000)])  # 3: also with fingerprints dealt to several tasks
+def test_equals_brute_force(spark, monkeypatch, width, deal, keep_first):
+    monkeypatch.setattr("tidemark.llm.repeats.DEAL", deal)
     rows = list(enumerate(made_up_texts()))
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA).repartition(5)
     got = remove_repeats(docs, min_bytes=width, keep_first=keep_first).collect()
@@ -59,5 +60,12 @@ def test_repeated_and_null_ids(spark):
     assert sorted((r.doc_id or 0, bytes(r.kept)) for r in got) == [(0, b""), (0, b"z"), (1, b""), (1, b""), (1, b"other")]
 
 
+def test_replayed_rows_keep_the_earliest_occurrence(spark):
+    long = "".join(chr(97 + i * i % 23) + str(i) for i in range(60))
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in [(1, long), (1, long), (2, long), (2, "z" + long)]], SCHEMA)
+    got = remove_repeats(docs, min_bytes=50, keep_first=True).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in got) == [(1, long.encode()), (1, long.encode()), (2, b""), (2, b"z")]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0

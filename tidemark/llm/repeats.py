@@ -3,8 +3,8 @@
 The method is the longest previous factor: in suffix order, the nearest smaller position before
 and after a suffix starts the longest earlier match. Only matches of ``min_bytes`` count, so
 suffixes are ordered by the fingerprint of their first ``min_bytes`` bytes and then by position.
-Suffixes that share those bytes are then neighbours, the previous smaller position is the left
-neighbour, and a suffix without a neighbour of the same fingerprint has no match.
+Suffixes that share those bytes are then neighbours, and the previous smaller position of each is the
+earliest of them. A suffix alone with its fingerprint has no match.
 
 A corpus has one suffix per byte, too many to sort. Three steps leave only those that can match:
 
@@ -13,9 +13,10 @@ A corpus has one suffix per byte, too many to sort. Three steps leave only those
    unique hold no repeats, unless they hold it twice.
 2. Ranges with equal bytes repeat as a whole.
 3. The rest, mostly ranges at the edges of repeats, are cut into slices of ``SLICE`` starts. A slice
-   can only match where the bytes that all its windows share occur again; its suffixes are sorted.
+   can only match where the bytes that all its windows share occur again; its suffixes are compared.
 
-The rows of one fingerprint are sorted by Spark's external sort, never held in Python.
+A passage can be in a third of all texts. Occurrences are therefore counted by aggregation, which combines within
+tasks, and the counts are joined to the rows, where Spark can split a fingerprint that very many rows share.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
 from tidemark.llm.rolling import RollingPrints, sliding_min
+from tidemark.operators.sizing import broadcast_if_small
 
 SLICE = 16
 CHUNK = 4 << 20  # bytes of a very long text looked at together
+DEAL = 10_000  # rows of one fingerprint that a task is given
 
 RANGES = "id long, tag int, anchor long, content long, start long, n int, again boolean"
 SLICES = "id long, tag int, core long, start long, prints array<long>"
@@ -108,6 +111,22 @@ def _slices(min_bytes: int):
     return run
 
 
+def _occur_again(rows: DataFrame, key: Column, keep_first: bool) -> DataFrame:
+    """Rows whose ``key`` occurs more than once, with ``keep_first`` without the earliest place of each key.
+
+    The rows of a key with more than ``DEAL`` of them are dealt to several tasks.
+    """
+    place = F.struct("id", "tag", "start")
+    rows = rows.withColumn("key", key)
+    found = rows.groupBy("key").agg(F.count("*").alias("times"), *([F.min(place).alias("earliest")] if keep_first else []))
+    found = stored(found.where("times > 1").withColumn("parts", F.ceil(F.col("times") / DEAL)), "repeated-keys")
+    many = found.where("parts > 1").select(F.col("key").alias("of"), F.col("parts").alias("dealt"))
+    rows = (rows.join(broadcast_if_small(many), F.col("key") == F.col("of"), "left")
+            .withColumn("part", F.pmod(F.xxhash64(place), F.coalesce("dealt", F.lit(1)))))
+    again = rows.join(found.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))), ["key", "part"])
+    return again.where(place != F.col("earliest")) if keep_first else again
+
+
 def repeated_runs(docs: DataFrame, min_bytes: int = 400, keep_first: bool = False) -> DataFrame:
     """Maximal runs of bytes covered by strings of ``min_bytes`` that start more than once.
 
@@ -115,28 +134,23 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 400, keep_first: bool = Fals
     ``keep_first``, the earliest occurrence by (id, tag, start) doesn't count. Returns ``id``,
     ``tag``, ``start`` and ``end``.
     """
-    ranges = docs.where(F.octet_length("data") >= min_bytes).mapInArrow(_ranges(min_bytes), RANGES)
-    alike = Window.partitionBy("anchor", "content")
-    ranges = (ranges
-              .withColumn("near", F.count("*").over(Window.partitionBy("anchor")))
-              .withColumn("same", F.count("*").over(alike))
-              .withColumn("nth", F.row_number().over(alike.orderBy("id", "tag", "start")))
-              .where("near > 1 or again").drop("anchor", "content"))
-    ranges = stored(ranges, "repeated-ranges")
-
-    wanted = (ranges.where("nth = 1 and (near > same or again)").groupBy("id", "tag")
-              .agg(F.collect_list(F.struct("start", "n")).alias("wanted")))
+    ranges = stored(docs.where(F.octet_length("data") >= min_bytes).mapInArrow(_ranges(min_bytes), RANGES), "ranges")
+    anchors = ranges.groupBy("anchor").agg(F.count("*").alias("near"), F.max("again").alias("twice")).where("near > 1 or twice")
+    ranges = stored(ranges.join(anchors.drop("twice"), "anchor"), "repeated-ranges")
+
+    # One range stands for all with the same bytes.
+    alike = ranges.groupBy("anchor", "content").agg(
+        F.count("*").alias("same"), F.min(F.struct("id", "tag", "start", "n", "again", "near")).alias("one"))
+    wanted = (alike.where("one.near > same or one.again").groupBy("one.id", "one.tag")
+              .agg(F.collect_list(F.struct("one.start", "one.n")).alias("wanted")))
     texts = docs.join(wanted, (docs["id"].eqNullSafe(wanted["id"])) & (docs["tag"] == wanted["tag"]))
-    slices = (texts.select(docs["id"], docs["tag"], "data", "wanted").mapInArrow(_slices(min_bytes), SLICES)
-              .withColumn("near", F.count("*").over(Window.partitionBy("core"))).where("near > 1"))
-    # Suffix order: by the fingerprint of the first min_bytes bytes, then by position.
-    order = Window.partitionBy("core", "print").orderBy("id", "tag", "start")
-    suffixes = (slices.select("id", "tag", "core", "start", F.posexplode("prints").alias("at", "print"))
+    slices = stored(texts.select(docs["id"], docs["tag"], "data", "wanted").mapInArrow(_slices(min_bytes), SLICES), "slices")
+    cores = slices.groupBy("core").agg(F.count("*").alias("near")).where("near > 1")
+    suffixes = (slices.join(cores, "core").select("id", "tag", "core", "start", F.posexplode("prints").alias("at", "print"))
                 .select("id", "tag", "core", "print", (F.col("start") + F.col("at")).alias("start")))
-    earlier, later = F.lag(F.lit(True)).over(order), F.lead(F.lit(True)).over(order)
-    matched = (suffixes.withColumn("earlier", earlier) if keep_first
-               else suffixes.withColumn("earlier", F.coalesce(earlier, later))).where("earlier")
-    whole = ranges.where("nth > 1" if keep_first else "same > 1")
+
+    whole = _occur_again(ranges, F.struct("anchor", "content"), keep_first)
+    matched = _occur_again(suffixes, F.struct("core", "print"), keep_first)
     covered = (whole.select("id", "tag", "start", (F.col("start") + F.col("n") + min_bytes - 1).alias("end"))
                .unionAll(matched.select("id", "tag", "start", (F.col("start") + min_bytes).alias("end"))))
     before = Window.partitionBy("id", "tag").orderBy("start", "end")
@@ -156,8 +170,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``keep_first`` keeps the earliest occurrence, by id and offset; otherwise every one goes.
 
     Null texts count as empty, and texts under ``min_bytes`` stay whole. Rows with equal ids
-    are texts of their own; rows equal in id and text count as a repeat too and, as nothing tells
-    them apart, lose the same bytes. Columns other than the id and the text are not looked at.
+    are texts of their own. Rows equal in id and text count as a repeat too; as nothing tells them
+    apart, they lose the same bytes, and with ``keep_first`` each keeps what is earliest in one of them.
+    Columns other than the id and the text are not looked at.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text).alias("tag"), text.cast("binary").alias("data"))
