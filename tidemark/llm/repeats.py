@@ -111,19 +111,25 @@ def _slices(min_bytes: int):
     return run
 
 
-def _occur_again(rows: DataFrame, key: Column, keep_first: bool) -> DataFrame:
-    """Rows whose ``key`` occurs more than once, with ``keep_first`` without the earliest place of each key.
+def _join_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join ``rows`` (with ``id``, ``tag`` and ``start``) to their group by ``key``.
 
-    The rows of a key with more than ``DEAL`` of them are dealt to several tasks.
+    ``groups`` tells in ``times`` how many rows a key has. Those of a key with more than ``DEAL`` are dealt to several tasks.
     """
+    groups = stored(groups.withColumn("parts", F.ceil(F.col("times") / DEAL)), "repeated-keys")
+    many = groups.where("parts > 1").select(F.col("key").alias("of"), F.col("parts").alias("dealt"))
+    rows = (rows.join(broadcast_if_small(many), F.col("key") == F.col("of"), "left")
+            .withColumn("part", F.pmod(F.xxhash64("id", "tag", "start"), F.coalesce("dealt", F.lit(1)))).drop("of", "dealt"))
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    return rows.join(copies, ["key", "part"]).drop("part")
+
+
+def _occur_again(rows: DataFrame, key: Column, keep_first: bool = False) -> DataFrame:
+    """Rows whose ``key`` occurs more than once, with ``keep_first`` without the earliest place of each key."""
     place = F.struct("id", "tag", "start")
     rows = rows.withColumn("key", key)
     found = rows.groupBy("key").agg(F.count("*").alias("times"), *([F.min(place).alias("earliest")] if keep_first else []))
-    found = stored(found.where("times > 1").withColumn("parts", F.ceil(F.col("times") / DEAL)), "repeated-keys")
-    many = found.where("parts > 1").select(F.col("key").alias("of"), F.col("parts").alias("dealt"))
-    rows = (rows.join(broadcast_if_small(many), F.col("key") == F.col("of"), "left")
-            .withColumn("part", F.pmod(F.xxhash64(place), F.coalesce("dealt", F.lit(1)))))
-    again = rows.join(found.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))), ["key", "part"])
+    again = _join_groups(rows, found.where("times > 1"))
     return again.where(place != F.col("earliest")) if keep_first else again
 
 
@@ -135,8 +141,9 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 400, keep_first: bool = Fals
     ``tag``, ``start`` and ``end``.
     """
     ranges = stored(docs.where(F.octet_length("data") >= min_bytes).mapInArrow(_ranges(min_bytes), RANGES), "ranges")
-    anchors = ranges.groupBy("anchor").agg(F.count("*").alias("near"), F.max("again").alias("twice")).where("near > 1 or twice")
-    ranges = stored(ranges.join(anchors.drop("twice"), "anchor"), "repeated-ranges")
+    anchors = ranges.groupBy(F.col("anchor").alias("key")).agg(F.count("*").alias("times"), F.max("again").alias("twice"))
+    ranges = stored(_join_groups(ranges.withColumn("key", F.col("anchor")), anchors.where("times > 1 or twice"))
+                    .select("id", "tag", "anchor", "content", "start", "n", "again", F.col("times").alias("near")), "repeated-ranges")
 
     # One range stands for all with the same bytes.
     alike = ranges.groupBy("anchor", "content").agg(
@@ -145,8 +152,7 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 400, keep_first: bool = Fals
               .agg(F.collect_list(F.struct("one.start", "one.n")).alias("wanted")))
     texts = docs.join(wanted, (docs["id"].eqNullSafe(wanted["id"])) & (docs["tag"] == wanted["tag"]))
     slices = stored(texts.select(docs["id"], docs["tag"], "data", "wanted").mapInArrow(_slices(min_bytes), SLICES), "slices")
-    cores = slices.groupBy("core").agg(F.count("*").alias("near")).where("near > 1")
-    suffixes = (slices.join(cores, "core").select("id", "tag", "core", "start", F.posexplode("prints").alias("at", "print"))
+    suffixes = (_occur_again(slices, F.col("core")).select("id", "tag", "core", "start", F.posexplode("prints").alias("at", "print"))
                 .select("id", "tag", "core", "print", (F.col("start") + F.col("at")).alias("start")))
 
     whole = _occur_again(ranges, F.struct("anchor", "content"), keep_first)
