@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import alerts, stats, ticks
+from tidemark.operators.sizing import dealt
 from tidemark.sources.batchlog import NO_BATCH, BatchLog
 from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.workspace import run_dir
@@ -28,7 +29,7 @@ def message_trade_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tick_trade_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-symbol, per-millisecond statistics over the stored tick table."""
-    return stats.trade_stats(_ticks(spark, base_dir))
+    return stats.trade_stats(dealt(_ticks(spark, base_dir), "symbol", "timestamp"))
 
 
 def symbol_summary(spark: SparkSession, base_dir: str) -> DataFrame:
