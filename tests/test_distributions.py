@@ -123,3 +123,22 @@ def test_exact_quantiles_match_brute_force_across_partitions(spark):
     for k, values in groups.items():
         assert got[k].n == len(values)
         assert [got[k].q1, got[k].median, got[k].q3] == pytest.approx(list(np.percentile(values, [25, 50, 75])), rel=1e-12)
+
+
+def test_quantiles_of_many_symbols_sort_no_rows(spark):
+    """Aggregates that keep objects sort their rows once a task meets over 128 groups; plain counts don't."""
+    ticks = spark.range(3000).selectExpr("concat('S', id % 300) AS symbol", "id AS timestamp", "id / 7 AS price", "1D AS volume")
+    box = distributions.price_box_stats(ticks)
+    assert "ObjectHashAggregate" not in box._jdf.queryExecution().executedPlan().toString()
+    assert box.count() == 300
+
+
+def test_quantiles_of_odd_values(spark):
+    """Made-up values: both signs, zeros, very small and very large ones, infinity and NaN, which sorts last."""
+    values = [float("-inf"), -1e300, -2.5, -1e-310, -0.0, 0.0, 5e-324, 1e-9, 1.0, 1.0000001, 3.0, 1e308, float("inf"), float("nan")]
+    places = [i / (len(values) - 1) for i in range(len(values))]
+    rows = spark.createDataFrame([("k", v) for v in values] + [("k", None), (None, 1.0)], "k string, v double").repartition(3)
+    got = distributions.exact_quantiles(rows, "k", "v", [0.0, *places[1:-1], 1.0], [f"p{i}" for i in range(len(values))]).collect()
+    assert len(got) == 1 and got[0].n == len(values)
+    assert got[0].p0 == float("-inf") and math.isnan(got[0][f"p{len(values) - 1}"])
+    assert got[0].p2 == pytest.approx(-2.5) and got[0].p10 == pytest.approx(3.0)
