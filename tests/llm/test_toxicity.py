@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from tidemark.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -36,6 +39,22 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert sum((r.score >= 0.5) == right[r.doc_id] for r in got if r.doc_id in right) / 500 > 0.93
 
 
+def test_rows_beyond_the_first_are_learned_from(spark):
+    """One made-up marker word occurs only in rows that aren't among those training starts with."""
+    rng = random.Random(8)
+    common = ["".join(rng.choice("abdeiklmnorst") for _ in range(rng.randint(3, 8))) for _ in range(200)]
+    schema = "doc_id long, text string, toxic int, lang string"
+    rows = spark.createDataFrame(made_up(rng, 4000, ["grobnak"], common), schema)
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
+    late = (F.col("place") > 200) & (F.col("doc_id") % 2 == 0)
+    rows = rows.withColumn("place", place).withColumn("text", F.when(late, F.replace("text", F.lit("grobnak"), F.lit("zurvlist"))).otherwise(F.col("text")))
+    rows = rows.select("doc_id", "text", "toxic", "lang").repartition(4, "doc_id")
+    learned = learn_toxicity(rows, rows.select("doc_id", "toxic"), max_rows=400)
+    held = made_up(rng, 400, ["zurvlist"], common)
+    got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(spark.createDataFrame(held, schema), learned).collect()}
+    assert sum(got[i] == toxic for i, _, toxic, _ in held) / 400 > 0.9
+
+
 def test_one_label_or_none(spark):
     schema = "doc_id long, text string, toxic int, lang string"
     for rows in ([], [(1, "a text", 0, "xx")]):
