@@ -1,11 +1,12 @@
 """Repeated byte strings against a brute-force search over every window."""
 
 import random
+import time
 from collections import defaultdict
 
 import pytest
 
-from tidemark.llm.repeats import remove_repeats
+from tidemark.llm.repeats import remove_repeats, stored
 
 SCHEMA = "doc_id long, text string, id string, tag string"
 
@@ -67,5 +68,18 @@ def test_replayed_rows_keep_the_earliest_occurrence(spark):
     assert sorted((r.doc_id, bytes(r.kept)) for r in got) == [(1, long.encode()), (1, long.encode()), (2, b""), (2, b"z")]
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+
+    before = shuffled()
+    stored(spark.range(1000).repartition(3, "id"), "step")
+    end = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
